@@ -1,0 +1,29 @@
+"""Plain SQL statements of what some jobs return, kept beside the jobs as `.sql` files.
+
+Each file is a single `SELECT` over the landed tables registered under their
+file names (`yellow_trips`, `trip_feed_text`). They are written for DuckDB,
+and the tests run them to check the Spark jobs against an independent engine.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+# Job name -> file holding the SQL that states its result.
+REFERENCE_SQL_FILES = {
+    "daily_revenue_entry": "daily_revenue_from_landed_trips.sql",
+    "summarize_by_keys": "revenue_by_day_and_vendor.sql",
+    "dropped_trips_by_rule": "trip_rule_drops.sql",
+    "not_null_check_report": "trip_null_counts.sql",
+    "standardize_feed_lenient": "feed_lenient_conversion.sql",
+    "feed_conversion_report": "feed_conversion_counts.sql",
+    "quarantine_feed_rows": "feed_quarantined_rows.sql",
+}
+
+
+def read_sql(file_name: str) -> str:
+    return files("terrace.plans").joinpath(file_name).read_text()
+
+
+def reference_sql(job: str) -> str:
+    return read_sql(REFERENCE_SQL_FILES[job])
