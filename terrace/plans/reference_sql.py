@@ -1,7 +1,8 @@
 """Plain SQL statements of what some jobs return, kept beside the jobs as `.sql` files.
 
 Each file is a single `SELECT` over the landed tables registered under their
-file names (`yellow_trips`, `trip_feed_text`). They are written for DuckDB,
+file names (`yellow_trips`, `yellow_trips_resent`, `green_trips`,
+`trip_feed_text`, `lineitem`). They are written for DuckDB,
 and the tests run them to check the Spark jobs against an independent engine.
 """
 
@@ -20,6 +21,18 @@ REFERENCE_SQL_FILES = {
     "quarantine_feed_rows": "feed_quarantined_rows.sql",
 }
 
+# Job name -> SQL stating every column of its result except the run's time stamp.
+REFERENCE_SQL_WITHOUT_STAMP = {
+    "build_enriched_daily_revenue": "daily_revenue_from_landed_trips.sql",
+    "daily_revenue_fallback": "daily_revenue_from_landed_trips.sql",
+    "materialize_daily_revenue": "daily_revenue_from_landed_trips.sql",
+    "daily_revenue_view": "daily_revenue_from_landed_trips.sql",
+    "refresh_green_layers": "green_daily_revenue.sql",
+    "refresh_lineitem_layers": "daily_lineitem_revenue.sql",
+    "refresh_with_resent_file": "daily_revenue_both_deliveries.sql",
+    "incremental_daily_revenue": "daily_revenue_both_deliveries.sql",
+}
+
 
 def read_sql(file_name: str) -> str:
     return files("terrace.plans").joinpath(file_name).read_text()
