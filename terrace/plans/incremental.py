@@ -8,54 +8,64 @@ stamps included).
 
 Appends are skipped for files whose rows are already present, so rerunning
 an update that stopped midway neither loses nor doubles rows.
+
+Key lists (the delivery's files, the affected days) are applied as `IN`
+filters that reach the Parquet scan and skip row groups by their
+statistics, but only after checking that the list is short; a longer list
+is applied as a semi-join instead, which adaptive execution broadcasts only
+when its measured size allows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrace.operators.quality import CheckSuite
 from terrace.plans.layers import base_frame, build_checked, curated_frame, model_frame, raw_frame
 from terrace.plans.spec import LayerSpec
 from terrace.sources.tables import TableName, append_table, create_view, replace_table, scan_table, table_exists
 
+# Longest key list applied as an IN filter; longer lists become semi-joins.
+MAX_LISTED_KEYS = 1000
+
 
-def _files_present(table: DataFrame, files: DataFrame) -> bool:
-    return table.join(files, "_source_file", "left_semi").limit(1).count() > 0
+def key_filter(keys: DataFrame, column: str, limit: int = MAX_LISTED_KEYS) -> Callable[[DataFrame], DataFrame]:
+    """A function keeping the rows of a DataFrame whose `column` is among the distinct `keys`."""
+    distinct = keys.select(column).distinct()
+    listed = [row[0] for row in distinct.limit(limit + 1).collect()]
+    if len(listed) <= limit:
+        return lambda df: df.where(F.col(column).isin(listed))
+    return lambda df: df.join(distinct, column, "left_semi")
 
 
-def append_delivery(spark: SparkSession, spec: LayerSpec, delivery_raw: TableName) -> DataFrame:
-    """Append a landed delivery's base and curated rows; return its curated rows (lazy)."""
+def append_delivery(spark: SparkSession, spec: LayerSpec, delivery_raw: TableName) -> Callable[[DataFrame], DataFrame]:
+    """Append a landed delivery's base and curated rows; return a filter selecting its rows."""
     raw = scan_table(spark, delivery_raw)
-    files = raw.select("_source_file").distinct()
+    of_delivery = key_filter(raw, "_source_file")
     new_base = base_frame(raw, spec)
     new_curated = curated_frame(new_base, spec)
     for target, rows in ((spec.names.base, new_base), (spec.names.curated, new_curated)):
-        if not (table_exists(spark, target) and _files_present(scan_table(spark, target), files)):
+        if not (table_exists(spark, target) and of_delivery(scan_table(spark, target)).limit(1).count() > 0):
             append_table(rows, target, fmt=spec.table_format)
-    return scan_table(spark, spec.names.curated).join(files, "_source_file", "left_semi")
-
+    return of_delivery
 
-def replace_report_days(spark: SparkSession, spec: LayerSpec, affected: DataFrame) -> tuple[list, int]:
-    """Recompute the report for the days in `affected` (one column, the day key) and publish.
 
-    The day filter is a semi-join, so adaptive execution broadcasts the day
-    list when it is small and shuffles otherwise; the carried-over rows are
-    the small report table itself.
-    """
-    day = spec.report_keys[0]
-    curated = scan_table(spark, spec.names.curated)
-    recomputed = model_frame(curated.join(affected, day, "left_semi"), spec)
-    kept = scan_table(spark, spec.names.enriched).join(affected, day, "left_anti")
+def replace_report_days(spark: SparkSession, spec: LayerSpec, of_days: Callable[[DataFrame], DataFrame]) -> tuple[list, int]:
+    """Recompute the report for the days `of_days` selects and publish it with the other days unchanged."""
+    curated_days = of_days(scan_table(spark, spec.names.curated))
+    recomputed = model_frame(curated_days, spec)
+    enriched = scan_table(spark, spec.names.enriched)
+    kept = enriched.join(of_days(enriched).select(*spec.report_keys), list(spec.report_keys), "left_anti")
     combined = kept.unionByName(recomputed)
     return build_checked(
         spark,
         combined,
         spec.names.enriched,
         spec.model_checks,
-        source_suites=[CheckSuite("curated", curated.join(affected, day, "left_semi"), spec.source_checks)],
+        source_suites=[CheckSuite("curated", curated_days, spec.source_checks)],
         fmt=spec.table_format,
     )
 
@@ -68,9 +78,10 @@ def incremental_update(
 ) -> tuple[list, int]:
     """Land a late delivery and replace the report days it touches; returns the check report and rows."""
     replace_table(raw_frame(spark, paths, spec), delivery_raw, fmt=spec.table_format)
-    new_curated = append_delivery(spark, spec, delivery_raw)
-    affected = new_curated.select(spec.report_keys[0]).distinct()
-    return replace_report_days(spark, spec, affected)
+    of_delivery = append_delivery(spark, spec, delivery_raw)
+    day = spec.report_keys[0]
+    of_days = key_filter(of_delivery(scan_table(spark, spec.names.curated)), day)
+    return replace_report_days(spark, spec, of_days)
 
 
 def publish_report_view(spark: SparkSession, spec: LayerSpec) -> None:
@@ -78,4 +89,4 @@ def publish_report_view(spark: SparkSession, spec: LayerSpec) -> None:
     create_view(spark, spec.names.enriched, spec.model_sql, {"curated": spec.names.curated})
 
 
-__all__ = ["append_delivery", "incremental_update", "publish_report_view", "replace_report_days"]
+__all__ = ["append_delivery", "incremental_update", "key_filter", "publish_report_view", "replace_report_days"]
