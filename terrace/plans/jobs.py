@@ -21,6 +21,7 @@ from terrace.operators.compare import bag_fingerprint, keyed_mismatches
 from terrace.operators.quality import ChecksFailed, not_null_report
 from terrace.operators.summarize import Measure, order_report, summarize
 from terrace.plans import feed
+from terrace.plans.deliveries import delivery_overlap
 from terrace.plans.incremental import incremental_update, publish_report_view
 from terrace.plans.layers import (
     build_base,
@@ -236,6 +237,35 @@ def dropped_trips_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropped_by_rule(standardized_frame(trips, YELLOW, keep_lineage=False), YELLOW)
 
 
+def green_dropped_trips_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each base and curated rule removes from the landed green file, under its own mapping."""
+    trips = scan_parquet(spark, landed(data_dir, GREEN_FILE))
+    return dropped_by_rule(standardized_frame(trips, GREEN, keep_lineage=False), GREEN)
+
+
+def daily_revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup day's trips and revenue per pickup zone, straight from the landed yellow file.
+
+    One busy zone (an airport) holds about a tenth of all trips; partial
+    aggregation in every task keeps it from loading one reducer.
+    """
+    measures = (
+        Measure("trip_count", "count"),
+        Measure("passenger_count", "sum", "passenger_count"),
+        Measure("total_trip_distance", "sum", "trip_distance"),
+        Measure("total_revenue", "sum", "total_amount"),
+        Measure("average_trip_amount", "avg", "total_amount"),
+    )
+    return daily_report_frame(spark, landed(data_dir, YELLOW_FILE), YELLOW, ("pickup_date", "pickup_location_id"), measures)
+
+
+def resent_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup day of the resent delivery: its rows, exact repeats of the first delivery, and new rows."""
+    first = scan_parquet(spark, landed(data_dir, YELLOW_FILE))
+    later = scan_parquet(spark, landed(data_dir, RESENT_FILE))
+    return delivery_overlap(first, later, YELLOW)
+
+
 def failed_overwrite_keeps_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base after a replacement by the strict text standardization failed: unchanged.
 

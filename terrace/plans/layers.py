@@ -22,7 +22,7 @@ from terrace.functions.columns import decode_codes, stamp_time
 from terrace.operators.quality import CheckSuite, ChecksFailed, raise_on_failures, run_checks
 from terrace.operators.rules import apply_rules
 from terrace.operators.standardize import Field, standardize
-from terrace.operators.summarize import summarize
+from terrace.operators.summarize import Measure, summarize
 from terrace.plans.spec import LAYERS, STAMPS, LayerSpec
 from terrace.sources.files import scan_parquet, with_file_provenance
 from terrace.sources.tables import TableName, replace_table, scan_table
@@ -118,12 +118,21 @@ def model_frame(curated: DataFrame, spec: LayerSpec, route: str = "sql") -> Data
     raise ValueError(f"unknown model route {route!r}")
 
 
-def daily_report_frame(spark: SparkSession, paths: str | Sequence[str], spec: LayerSpec) -> DataFrame:
-    """The report straight from landed files, writing nothing: one scan, one shuffle."""
+def daily_report_frame(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    spec: LayerSpec,
+    keys: Sequence[str] | None = None,
+    measures: Sequence[Measure] | None = None,
+) -> DataFrame:
+    """The report straight from landed files, writing nothing: one scan, one shuffle.
+
+    `keys` and `measures` default to the spec's report.
+    """
     raw = scan_parquet(spark, paths)
     base = apply_rules(standardized_frame(raw, spec, keep_lineage=False), spec.base_rules)
     curated = label_codes(apply_rules(base, spec.curated_rules), spec)
-    return summarize(curated, spec.report_keys, spec.measures)
+    return summarize(curated, keys or spec.report_keys, measures or spec.measures)
 
 
 def build_checked(

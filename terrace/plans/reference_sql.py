@@ -19,6 +19,9 @@ REFERENCE_SQL_FILES = {
     "standardize_feed_lenient": "feed_lenient_conversion.sql",
     "feed_conversion_report": "feed_conversion_counts.sql",
     "quarantine_feed_rows": "feed_quarantined_rows.sql",
+    "green_dropped_trips_by_rule": "green_trip_rule_drops.sql",
+    "daily_revenue_by_zone": "revenue_by_day_and_zone.sql",
+    "resent_overlap_report": "resent_overlap_by_day.sql",
 }
 
 # Job name -> SQL stating every column of its result except the run's time stamp.
