@@ -23,6 +23,17 @@ def day_of(column: Column, dtype) -> Column:
     return F.to_date(column)
 
 
+def derive_date(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Append `target`, the calendar day of the time in `source` as recorded (see `day_of`)."""
+    return df.withColumn(target, day_of(F.col(source), df.schema[source].dataType))
+
+
+def add_provenance(df: DataFrame, source_file: Column | str, source_system: str) -> DataFrame:
+    """Append `_source_file` (a path, or a per-row path column) and the constant `_source_system`."""
+    path = F.lit(source_file) if isinstance(source_file, str) else source_file
+    return df.withColumns({"_source_file": path, "_source_system": F.lit(source_system)})
+
+
 def decode_codes(column: Column, labels: Mapping[int, str], default: str) -> Column:
     """Label each code; codes without a label (and NULL) get `default`."""
     expr = None

@@ -6,7 +6,7 @@ it is a plain ASCII literal of the target type:
 * int: an optional sign and digits (`'1.7'`, `'12,50'` and full-width digits do not);
 * double: an optional sign, digits, and optionally `.` followed by digits;
 * timestamp: `YYYY-MM-DD HH:MM:SS`, with a space or `T` between date and time,
-  naming a real calendar time.
+  naming a real calendar time in the years 0001 to 9999.
 
 Anything else does not convert. All checks are built-in expressions, so they
 run inside whole-stage code generation.
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 # Literal shapes accepted for each target type, as full-string regular expressions.
 INT_LITERAL = r"^[+-]?[0-9]+$"
 DOUBLE_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Years 0001 to 9999; the all-zero year marks a missing date in some exports.
+TIMESTAMP_LITERAL = r"^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 BLANKS = " \t"
 

@@ -8,7 +8,7 @@ from terrace.operators.quality import (
     raise_on_failures,
     run_checks,
 )
-from terrace.operators.rules import Rule, apply_rules, first_failed_rule
+from terrace.operators.rules import Rule, apply_rules, first_failed_rule, require_non_negative, require_not_null
 from terrace.operators.standardize import (
     DayOf,
     Field,
@@ -33,6 +33,8 @@ __all__ = [
     "not_null_report",
     "order_report",
     "raise_on_failures",
+    "require_non_negative",
+    "require_not_null",
     "resolve_column",
     "run_checks",
     "standardize",

@@ -51,6 +51,16 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(condition)
 
 
+def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows where any listed column is NULL (NaN is kept, unlike `dropna`)."""
+    return apply_rules(df, [Rule(f"missing_{c}", c, "not_null") for c in columns])
+
+
+def require_non_negative(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep rows whose listed columns are all `>= 0` (NULL fails, NaN passes)."""
+    return apply_rules(df, [Rule(f"negative_{c}", c, "non_negative") for c in columns])
+
+
 def first_failed_rule(rules: Sequence[Rule]) -> Column:
     """Name of the first rule the row fails, in list order; NULL when it passes all."""
     expr = None

@@ -4,9 +4,9 @@ WITH converted AS (
         VendorID AS raw_VendorID,
         CASE WHEN regexp_full_match(trim(VendorID, ' ' || chr(9)), '[+-]?[0-9]+') THEN TRY_CAST(trim(VendorID, ' ' || chr(9)) AS INTEGER) END AS VendorID,
         tpep_pickup_datetime AS raw_tpep_pickup_datetime,
-        CASE WHEN regexp_full_match(trim(tpep_pickup_datetime, ' ' || chr(9)), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(trim(tpep_pickup_datetime, ' ' || chr(9)) AS TIMESTAMP) END AS tpep_pickup_datetime,
+        CASE WHEN regexp_full_match(trim(tpep_pickup_datetime, ' ' || chr(9)), '([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(trim(tpep_pickup_datetime, ' ' || chr(9)) AS TIMESTAMP) END AS tpep_pickup_datetime,
         tpep_dropoff_datetime AS raw_tpep_dropoff_datetime,
-        CASE WHEN regexp_full_match(trim(tpep_dropoff_datetime, ' ' || chr(9)), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(trim(tpep_dropoff_datetime, ' ' || chr(9)) AS TIMESTAMP) END AS tpep_dropoff_datetime,
+        CASE WHEN regexp_full_match(trim(tpep_dropoff_datetime, ' ' || chr(9)), '([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(trim(tpep_dropoff_datetime, ' ' || chr(9)) AS TIMESTAMP) END AS tpep_dropoff_datetime,
         passenger_count AS raw_passenger_count,
         CASE WHEN regexp_full_match(trim(passenger_count, ' ' || chr(9)), '[+-]?[0-9]+') THEN TRY_CAST(trim(passenger_count, ' ' || chr(9)) AS INTEGER) END AS passenger_count,
         trip_distance AS raw_trip_distance,

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from terrace.operators.rules import Rule
 from terrace.operators.standardize import DayOf, Field
-from terrace.operators.summarize import Measure
+from terrace.operators.summarize import Measure, summarize
 from terrace.plans.spec import CodeLabels, LayerNames, LayerSpec
 
 SOURCE_SYSTEM = "nyc_tlc"
@@ -118,3 +121,15 @@ YELLOW = LayerSpec(
 )
 
 GREEN = replace(YELLOW, names=GREEN_NAMES, base_fields=GREEN_FIELDS)
+
+
+def daily_revenue_sql(curated: DataFrame) -> DataFrame:
+    """The enriched model over curated trips, run as SQL."""
+    return curated.sparkSession.sql(DAILY_REVENUE_SQL, curated=curated)
+
+
+def daily_revenue(curated: DataFrame) -> DataFrame:
+    """The same report as `daily_revenue_sql`, through the DataFrame API."""
+    return summarize(curated, DAILY_REVENUE_KEYS, DAILY_REVENUE_MEASURES).withColumn(
+        "_enriched_processed_at", F.current_timestamp()
+    )

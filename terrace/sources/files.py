@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.functions.columns import add_provenance
+
 
 def scan_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read one or more landed Parquet files or folders with the file's own schema.
@@ -29,9 +31,4 @@ def source_file_column() -> Column:
 
 def with_file_provenance(df: DataFrame, source_system: str) -> DataFrame:
     """Append `_source_file` (the row's own file) and `_source_system` (a constant)."""
-    return df.withColumns(
-        {
-            "_source_file": source_file_column(),
-            "_source_system": F.lit(source_system),
-        }
-    )
+    return add_provenance(df, source_file_column(), source_system)
