@@ -47,14 +47,18 @@ def keyed_mismatches(
     """Number of keys present on one side only or whose values differ.
 
     Floating-point columns may differ by `relative_tolerance`; NaN equals NaN
-    and NULL equals NULL.
+    and NULL equals NULL, in keys as in values.
     """
     skip = set(keys) | set(exclude)
     float_columns = {f.name for f in a.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
     values = [c for c in a.columns if c not in skip]
-    left = a.select(*keys, *(F.col(c).alias("a_" + c) for c in values), F.lit(True).alias("in_a"))
-    right = b.select(*keys, *(F.col(c).alias("b_" + c) for c in values), F.lit(True).alias("in_b"))
-    joined = left.join(right, on=list(keys), how="full_outer")
+    left = a.select(*(F.col(k).alias("a_key_" + k) for k in keys), *(F.col(c).alias("a_" + c) for c in values), F.lit(True).alias("in_a"))
+    right = b.select(*(F.col(k).alias("b_key_" + k) for k in keys), *(F.col(c).alias("b_" + c) for c in values), F.lit(True).alias("in_b"))
+    condition = None
+    for k in keys:
+        same_key = F.col("a_key_" + k).eqNullSafe(F.col("b_key_" + k))
+        condition = same_key if condition is None else condition & same_key
+    joined = left.join(right, on=condition, how="full_outer")
     differs = ~(F.coalesce(F.col("in_a"), F.lit(False)) & F.coalesce(F.col("in_b"), F.lit(False)))
     for c in values:
         x, y = F.col("a_" + c), F.col("b_" + c)
