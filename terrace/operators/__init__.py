@@ -1,6 +1,7 @@
 """DataFrame operators: standardize, rules, summaries, checks and comparisons."""
 
 from terrace.operators.compare import bag_fingerprint, keyed_mismatches
+from terrace.operators.merge import replace_keys
 from terrace.operators.quality import (
     ChecksFailed,
     CheckSuite,
@@ -33,6 +34,7 @@ __all__ = [
     "not_null_report",
     "order_report",
     "raise_on_failures",
+    "replace_keys",
     "require_non_negative",
     "require_not_null",
     "resolve_column",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib.resources import files
 
 # Job name -> file holding the SQL that states its result.
-REFERENCE_SQL_FILES = {
+EXPECTED_SQL_FILES = {
     "daily_revenue_entry": "daily_revenue_from_landed_trips.sql",
     "summarize_by_keys": "revenue_by_day_and_vendor.sql",
     "dropped_trips_by_rule": "trip_rule_drops.sql",
@@ -25,7 +25,7 @@ REFERENCE_SQL_FILES = {
 }
 
 # Job name -> SQL stating every column of its result except the run's time stamp.
-REFERENCE_SQL_WITHOUT_STAMP = {
+EXPECTED_SQL_WITHOUT_STAMP = {
     "build_enriched_daily_revenue": "daily_revenue_from_landed_trips.sql",
     "daily_revenue_fallback": "daily_revenue_from_landed_trips.sql",
     "materialize_daily_revenue": "daily_revenue_from_landed_trips.sql",
@@ -41,5 +41,5 @@ def read_sql(file_name: str) -> str:
     return files("terrace.plans").joinpath(file_name).read_text()
 
 
-def reference_sql(job: str) -> str:
-    return read_sql(REFERENCE_SQL_FILES[job])
+def expected_sql(job: str) -> str:
+    return read_sql(EXPECTED_SQL_FILES[job])

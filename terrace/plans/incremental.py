@@ -58,7 +58,7 @@ def replace_report_days(spark: SparkSession, spec: LayerSpec, of_days: Callable[
     curated_days = of_days(scan_table(spark, spec.names.curated))
     recomputed = model_frame(curated_days, spec)
     enriched = scan_table(spark, spec.names.enriched)
-    kept = enriched.join(of_days(enriched).select(*spec.report_keys), list(spec.report_keys), "left_anti")
+    kept = enriched.join(of_days(enriched).select(spec.report_keys[0]).distinct(), spec.report_keys[0], "left_anti")
     combined = kept.unionByName(recomputed)
     return build_checked(
         spark,

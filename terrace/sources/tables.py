@@ -106,20 +106,27 @@ def repair_interrupted_swap(spark: SparkSession, name: TableName) -> None:
         _drop_table(spark, aside)
     else:
         _rename(spark, aside, name)
+        spark.catalog.refreshTable(name.qualified)
 
 
 def _swap_in(spark: SparkSession, stage: TableName, target: TableName) -> None:
+    """Move the staging table into the target's name, setting any old table aside first.
+
+    The new table lands in the same folder the old one used, so cached file
+    listings of the name are refreshed afterwards.
+    """
     kind = _table_type(spark, target)
     if kind == "VIEW":
         spark.sql(f"DROP VIEW {target.qualified}")
         kind = None
     if kind is None:
         _rename(spark, stage, target)
-        return
-    aside = target.sibling(ASIDE_MARK)
-    _rename(spark, target, aside)
-    _rename(spark, stage, target)
-    _drop_table(spark, aside)
+    else:
+        aside = target.sibling(ASIDE_MARK)
+        _rename(spark, target, aside)
+        _rename(spark, stage, target)
+        _drop_table(spark, aside)
+    spark.catalog.refreshTable(target.qualified)
 
 
 def replace_table(

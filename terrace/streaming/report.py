@@ -6,9 +6,12 @@ late, however late, and simply updates its own day's totals. The state is
 bounded by the number of report keys (days times labels), not by the number
 of trips.
 
-Each batch publishes the whole report (complete output mode) through the
-same stage-then-swap replacement as the batch build, so readers always see
-a whole table and a replayed batch rewrites the same values.
+Each batch emits only the keys whose totals changed (update output mode).
+They are written to a small changes table first, which cuts the batch's
+lineage so the stateful plan runs once, and then merged into the report by
+key through the same stage-then-swap replacement as the batch build. Rows of
+other keys are carried over unchanged, and a replayed batch merges the same
+totals again.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.columns import stamp_time
+from terrace.operators.merge import replace_keys
 from terrace.operators.summarize import summarize
 from terrace.plans.spec import STAMPS, LayerSpec
-from terrace.sources.tables import replace_table
+from terrace.sources.tables import replace_table, scan_table, table_exists
 from terrace.streaming.triggers import with_trigger
 
 
@@ -32,9 +36,18 @@ def stream_daily_report(
     """Maintain the enriched table from the curated table's stream of appended rows."""
     curated = spark.readStream.table(spec.names.curated.qualified)
     totals = summarize(curated, spec.report_keys, spec.measures)
+    target = spec.names.enriched
+    changes = target.sibling("__changes")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(stamp_time(batch, STAMPS["enriched"]), spec.names.enriched, fmt=spec.table_format)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+        # The batch arrives in the stream's own session; reading through it
+        # sees the table versions that session has just swapped in.
+        session = batch.sparkSession
+        replace_table(stamp_time(batch, STAMPS["enriched"]), changes, fmt=spec.table_format)
+        changed = scan_table(session, changes)
+        if table_exists(session, target):
+            changed = replace_keys(scan_table(session, target), changed, spec.report_keys)
+        replace_table(changed, target, fmt=spec.table_format)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time).start()

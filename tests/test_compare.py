@@ -23,3 +23,12 @@ def test_keyed_comparison_finds_differences(spark):
     a = spark.createDataFrame([("a", 1, 2.0), ("b", 2, 3.0)], SCHEMA)
     b = spark.createDataFrame([("a", 1, 2.5), ("c", 2, 3.0)], SCHEMA)
     assert keyed_mismatches(a, b, ["k"]) == 3
+
+
+def test_replace_keys_swaps_only_changed_keys(spark):
+    from terrace.operators.merge import replace_keys
+
+    current = spark.createDataFrame([("a", 1, 1.0), ("b", 2, 2.0), (None, 3, 3.0)], SCHEMA)
+    changed = spark.createDataFrame([("b", 9, 9.0), (None, 8, 8.0), ("c", 7, 7.0)], SCHEMA)
+    rows = sorted(tuple(r) for r in replace_keys(current, changed, ["k"]).fillna("~", ["k"]).collect())
+    assert rows == [("a", 1, 1.0), ("b", 9, 9.0), ("c", 7, 7.0), ("~", 8, 8.0)]

@@ -119,10 +119,10 @@ def test_empty_source_gives_empty_typed_tables(spark, tmp_path):
 
 def test_failed_overwrite_keeps_base(spark):
     kept = jobs.failed_overwrite_keeps_table(spark, SF)
-    reference = scan_table(spark, base_table_of_refresh(spark))
-    assert kept.columns == reference.columns
+    expected = scan_table(spark, base_table_of_refresh(spark))
+    assert kept.columns == expected.columns
     stamps = list(STAMPS.values())
-    assert tuple(bag_fingerprint(kept, stamps)) == tuple(bag_fingerprint(reference, stamps))
+    assert tuple(bag_fingerprint(kept, stamps)) == tuple(bag_fingerprint(expected, stamps))
 
 
 def test_blocked_publication_reports_and_raises(spark):
