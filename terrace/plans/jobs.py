@@ -286,11 +286,14 @@ def publish_blocked_by_failed_check(spark: SparkSession, data_dir: str) -> DataF
     """The check report of a report model built from raw, whose NULL pickup days block publication."""
     spec = run_spec(YELLOW, "publish_blocked_by_failed_check")
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
+    published = bag_fingerprint(scan_table(spark, spec.names.enriched))
     unfiltered = label_codes(standardized_frame(scan_table(spark, spec.names.raw), spec), spec)
     model = spark.sql(spec.model_sql, curated=unfiltered)
     try:
         build_checked(spark, model, spec.names.enriched, spec.model_checks)
     except ChecksFailed as failure:
+        if tuple(bag_fingerprint(scan_table(spark, spec.names.enriched))) != tuple(published):
+            raise AssertionError("a refused publication changed the published table") from failure
         report = failure.report_df(spark)
         return report.select("column_name", "check", "failures", "passed")
     raise AssertionError("the model built from raw was expected to fail its not-null tests")

@@ -204,3 +204,15 @@ def test_lineitem_keeps_null_flag_group(spark):
     report = jobs.refresh_lineitem_layers(spark, data_dir("odd"))
     assert report.columns == ["ship_date", "l_returnflag", "line_count", "total_quantity", "total_revenue", "average_price", "_enriched_processed_at"]
     assert report.where(F.col("ship_date") < date(1900, 1, 1)).count() == 0
+
+
+def test_feed_split_covers_every_row(spark):
+    from terrace.plans.feed import split_feed
+    from terrace.sources.tables import TableName
+
+    ns = namespace("feed")
+    source = spark.read.parquet(f"{SF}/trip_feed_text.parquet")
+    good, bad = split_feed(source, YELLOW, TableName(ns, "good"), TableName(ns, "quarantine"))
+    assert good + bad == source.count()
+    assert good == scan_table(spark, TableName(ns, "good")).count()
+    assert scan_table(spark, TableName(ns, "good")).columns == jobs.standardize_feed_lenient(spark, SF).columns
