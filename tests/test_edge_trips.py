@@ -101,3 +101,16 @@ def test_curated_labels_and_lineage(spark, edge_refresh):
     }
     stamps = curated.select("_source_system", "_curated_processed_at", "_base_processed_at").distinct().collect()
     assert len(stamps) == 1 and stamps[0]._source_system == "nyc_tlc"
+
+
+def test_session_time_zone_does_not_move_report_days(spark, tmp_path):
+    path = str(tmp_path / "edge_trips.parquet")
+    spark.createDataFrame(source_rows(), SOURCE_SCHEMA).coalesce(1).write.parquet(path)
+    spec = YELLOW.in_namespace(namespace("edge_zone"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        refresh_all(spark, path, spec)
+        days = sorted({(r.pickup_date, r.payment_type_name) for r in scan_table(spark, spec.names.enriched).collect()})
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert days == sorted((row[0], row[1]) for row in EXPECTED_REPORT)

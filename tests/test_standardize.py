@@ -85,3 +85,14 @@ def test_strict_numeric_overflow_names_column(spark):
         standardize(df, FIELDS).collect()
     assert "VendorID" in str(error.value)
     assert standardize(df, FIELDS, on_error="null").first().vendor_id is None
+
+
+def test_strict_mode_does_not_depend_on_ansi_setting(spark):
+    df = frame(spark, [(4294967297, datetime(2024, 1, 1), 1, 0.0)], "VendorID bigint, pickup timestamp_ntz, passenger_count bigint, extra double")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException, match="VendorID"):
+            standardize(df, FIELDS).collect()
+        assert standardize(df, FIELDS, on_error="null").first().vendor_id is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
