@@ -32,3 +32,15 @@ def delivery_overlap(first: DataFrame, later: DataFrame, spec: LayerSpec, by: st
         repeated_rows.alias("repeated_rows"),
         (F.col("delivery_rows") - repeated_rows).cast("bigint").alias("new_rows"),
     )
+
+
+def merged_deliveries(first: DataFrame, later: DataFrame, spec: LayerSpec) -> DataFrame:
+    """Both deliveries in the base layout, with the later one's exact re-sends counted once.
+
+    The result is the first delivery plus the later rows left after taking
+    away, copy for copy, the rows the first delivery already holds
+    (`exceptAll`, a bag difference computed by grouping, not pairing).
+    """
+    old = standardized_frame(first, spec, keep_lineage=False)
+    new = standardized_frame(later, spec, keep_lineage=False)
+    return old.unionByName(new.exceptAll(old))

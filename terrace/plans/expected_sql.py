@@ -22,6 +22,7 @@ EXPECTED_SQL_FILES = {
     "green_dropped_trips_by_rule": "green_trip_rule_drops.sql",
     "daily_revenue_by_zone": "revenue_by_day_and_zone.sql",
     "resent_overlap_report": "resent_overlap_by_day.sql",
+    "deduplicated_daily_revenue": "daily_revenue_resent_once.sql",
 }
 
 # Job name -> SQL stating every column of its result except the run's time stamp.

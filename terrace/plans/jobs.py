@@ -21,7 +21,7 @@ from terrace.operators.compare import bag_fingerprint, keyed_mismatches
 from terrace.operators.quality import ChecksFailed, not_null_report
 from terrace.operators.summarize import Measure, order_report, summarize
 from terrace.plans import feed
-from terrace.plans.deliveries import delivery_overlap
+from terrace.plans.deliveries import delivery_overlap, merged_deliveries
 from terrace.plans.incremental import incremental_update, publish_report_view
 from terrace.plans.layers import (
     build_base,
@@ -33,6 +33,7 @@ from terrace.plans.layers import (
     ingest_raw,
     label_codes,
     refresh_all,
+    report_from_standardized,
     standardized_frame,
 )
 from terrace.plans.lineitem import LINEITEM
@@ -259,6 +260,13 @@ def daily_revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_report_frame(spark, landed(data_dir, YELLOW_FILE), YELLOW, ("pickup_date", "pickup_location_id"), measures)
 
 
+def deduplicated_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue by payment label over both yellow deliveries, a re-sent row counted once."""
+    first = scan_parquet(spark, landed(data_dir, YELLOW_FILE))
+    later = scan_parquet(spark, landed(data_dir, RESENT_FILE))
+    return report_from_standardized(merged_deliveries(first, later, YELLOW), YELLOW)
+
+
 def resent_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup day of the resent delivery: its rows, exact repeats of the first delivery, and new rows."""
     first = scan_parquet(spark, landed(data_dir, YELLOW_FILE))

@@ -129,8 +129,18 @@ def daily_report_frame(
 
     `keys` and `measures` default to the spec's report.
     """
-    raw = scan_parquet(spark, paths)
-    base = apply_rules(standardized_frame(raw, spec, keep_lineage=False), spec.base_rules)
+    standardized = standardized_frame(scan_parquet(spark, paths), spec, keep_lineage=False)
+    return report_from_standardized(standardized, spec, keys, measures)
+
+
+def report_from_standardized(
+    standardized: DataFrame,
+    spec: LayerSpec,
+    keys: Sequence[str] | None = None,
+    measures: Sequence[Measure] | None = None,
+) -> DataFrame:
+    """The report over rows already in the base layout: base and curated rules, labels, summary."""
+    base = apply_rules(standardized, spec.base_rules)
     curated = label_codes(apply_rules(base, spec.curated_rules), spec)
     return summarize(curated, keys or spec.report_keys, measures or spec.measures)
 
@@ -233,5 +243,6 @@ __all__ = [
     "model_frame",
     "raw_frame",
     "refresh_all",
+    "report_from_standardized",
     "standardized_frame",
 ]
