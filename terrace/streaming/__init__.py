@@ -6,7 +6,9 @@
 * `stream_daily_report`: the report is kept current as curated rows arrive.
 
 Each query keeps its progress in a checkpoint folder, so a restart resumes
-where it stopped: no file or row is lost or taken twice.
+where it stopped: no file or row is lost or taken twice. The streamed raw,
+base and curated tables are append-only; they are not to be full-refreshed
+by batch jobs while streams read them.
 """
 
 from terrace.streaming.layers import stream_base, stream_curated, stream_ingest_raw
