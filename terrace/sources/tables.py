@@ -74,10 +74,10 @@ def table_exists(spark: SparkSession, name: TableName | str) -> bool:
 
 
 def _table_type(spark: SparkSession, name: TableName) -> str | None:
+    """MANAGED, EXTERNAL or VIEW; None when no table has the name."""
     if not table_exists(spark, name):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name.qualified}").where("col_name = 'Type'").collect()
-    return rows[0]["data_type"].strip().upper() if rows else "MANAGED"
+    return spark.catalog.getTable(name.qualified).tableType.upper()
 
 
 def scan_table(spark: SparkSession, name: TableName | str) -> DataFrame:
