@@ -5,10 +5,10 @@ Each job takes a SparkSession and the folder holding the landed files
 `trip_feed_text.parquet`, `lineitem.parquet`), does its work on Spark, and
 returns the DataFrame it produces (usually a table read back after the write).
 
-Every run writes its tables under schemas prefixed with a fresh run id, so
-runs in one session never overwrite each other's tables. Production code
-calls the layer functions in `terrace.plans.layers` with its own configured
-names instead.
+Jobs that write tables put them under schemas prefixed with `namespace`
+(for example `prod` gives `prod_raw.nyc_yellow_taxi_trips`); a rerun with
+the same namespace replaces its tables. Without a namespace every run gets
+a fresh one, so runs in one session never overwrite each other's tables.
 """
 
 from __future__ import annotations
@@ -54,9 +54,9 @@ def landed(data_dir: str, file_name: str) -> str:
     return data_dir.rstrip("/") + "/" + file_name
 
 
-def run_spec(spec: LayerSpec, job: str) -> LayerSpec:
-    """`spec` with its tables moved to a namespace of their own for this run."""
-    return spec.in_namespace(f"{job}_{uuid.uuid4().hex[:8]}")
+def run_spec(spec: LayerSpec, job: str, namespace: str | None = None) -> LayerSpec:
+    """`spec` with its tables under `namespace`, or under a fresh namespace of this run's own."""
+    return spec.in_namespace(namespace or f"{job}_{uuid.uuid4().hex[:8]}")
 
 
 def resent_raw_name(spec: LayerSpec) -> TableName:
@@ -66,38 +66,38 @@ def resent_raw_name(spec: LayerSpec) -> TableName:
 # --- the four layers ---------------------------------------------------------------------
 
 
-def ingest_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_raw_trips(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The landed yellow file in the raw table, unchanged, with provenance columns."""
-    spec = run_spec(YELLOW, "ingest_raw_trips")
+    spec = run_spec(YELLOW, "ingest_raw_trips", namespace)
     ingest_raw(spark, landed(data_dir, YELLOW_FILE), spec)
     return scan_table(spark, spec.names.raw)
 
 
-def build_base_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_base_trips(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Typed, renamed base trips with pickup, dropoff and total present."""
-    spec = run_spec(YELLOW, "build_base_trips")
+    spec = run_spec(YELLOW, "build_base_trips", namespace)
     ingest_raw(spark, landed(data_dir, YELLOW_FILE), spec)
     build_base(spark, spec)
     return scan_table(spark, spec.names.base)
 
 
-def build_curated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_curated_trips(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Base trips that pass the business rules, with the payment label."""
-    spec = run_spec(YELLOW, "build_curated_trips")
+    spec = run_spec(YELLOW, "build_curated_trips", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
     return scan_table(spark, spec.names.curated)
 
 
-def build_enriched_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_enriched_daily_revenue(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The tested daily revenue table, built by the SQL model after a full refresh."""
-    spec = run_spec(YELLOW, "build_enriched_daily_revenue")
+    spec = run_spec(YELLOW, "build_enriched_daily_revenue", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
     return scan_table(spark, spec.names.enriched)
 
 
-def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_all_layers(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Full refresh of the four yellow layers; one row per layer with the rows written."""
-    return refresh_all(spark, landed(data_dir, YELLOW_FILE), run_spec(YELLOW, "refresh_all_layers"))
+    return refresh_all(spark, landed(data_dir, YELLOW_FILE), run_spec(YELLOW, "refresh_all_layers", namespace))
 
 
 def daily_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +110,13 @@ def _fingerprints(spark: SparkSession, spec: LayerSpec) -> dict[str, object]:
     return {layer: bag_fingerprint(scan_table(spark, getattr(spec.names, layer)), stamps) for layer in LAYERS[:3]}
 
 
-def rerun_refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_refresh_all_layers(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Refresh twice; per layer, row counts of both runs and whether the second reproduced the first.
 
     Trip layers are compared as bags through one-pass fingerprints; the
     report is compared key by key with a relative tolerance of 1e-9.
     """
-    spec = run_spec(YELLOW, "rerun_refresh_all_layers")
+    spec = run_spec(YELLOW, "rerun_refresh_all_layers", namespace)
     path = landed(data_dir, YELLOW_FILE)
     first_counts = {r.layer: r.rows_written for r in refresh_all(spark, path, spec).collect()}
     first = _fingerprints(spark, spec)
@@ -133,46 +133,46 @@ def rerun_refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "layer string, rows_first bigint, rows_second bigint, same_rows boolean")
 
 
-def reingest_raw_replaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def reingest_raw_replaces(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Raw after loading the yellow file and then the resent file: only the second remains."""
-    spec = run_spec(YELLOW, "reingest_raw_replaces")
+    spec = run_spec(YELLOW, "reingest_raw_replaces", namespace)
     ingest_raw(spark, landed(data_dir, YELLOW_FILE), spec)
     ingest_raw(spark, landed(data_dir, RESENT_FILE), spec)
     return scan_table(spark, spec.names.raw)
 
 
-def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_data_tests(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The seven not-null tests on the published curated and enriched tables."""
-    spec = run_spec(YELLOW, "run_data_tests")
+    spec = run_spec(YELLOW, "run_data_tests", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
     return data_tests(spark, spec)
 
 
-def daily_revenue_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_fallback(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The daily revenue table built through the DataFrame API instead of the SQL model."""
-    spec = run_spec(YELLOW, "daily_revenue_fallback")
+    spec = run_spec(YELLOW, "daily_revenue_fallback", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec, stop_after="curated")
     build_enriched(spark, spec, route="dataframe")
     return scan_table(spark, spec.names.enriched)
 
 
-def ordered_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_daily_revenue(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The daily revenue table read in (pickup_date, payment_type_name) order."""
-    spec = run_spec(YELLOW, "ordered_daily_revenue")
+    spec = run_spec(YELLOW, "ordered_daily_revenue", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
     return order_report(scan_table(spark, spec.names.enriched), spec.report_keys)
 
 
-def refresh_green_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_green_layers(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The four layers over the green-cab file; returns its daily revenue table."""
-    spec = run_spec(GREEN, "refresh_green_layers")
+    spec = run_spec(GREEN, "refresh_green_layers", namespace)
     refresh_all(spark, landed(data_dir, GREEN_FILE), spec)
     return scan_table(spark, spec.names.enriched)
 
 
-def refresh_lineitem_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_lineitem_layers(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The four layers over lineitem; returns revenue per ship day and return flag."""
-    spec = run_spec(LINEITEM, "refresh_lineitem_layers")
+    spec = run_spec(LINEITEM, "refresh_lineitem_layers", namespace)
     refresh_all(spark, landed(data_dir, LINEITEM_FILE), spec)
     return scan_table(spark, spec.names.enriched)
 
@@ -185,20 +185,20 @@ def standardize_feed_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.standardize_text(scan_parquet(spark, landed(data_dir, FEED_FILE)), YELLOW, on_error="null")
 
 
-def standardize_drifted_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_drifted_resent(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Base trips from the resent file, whose column case and types drifted."""
-    spec = run_spec(YELLOW, "standardize_drifted_resent")
+    spec = run_spec(YELLOW, "standardize_drifted_resent", namespace)
     ingest_raw(spark, landed(data_dir, RESENT_FILE), spec)
     build_base(spark, spec)
     return scan_table(spark, spec.names.base)
 
 
-def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_feed_rows(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Rows of the text export with values that fail conversion, naming the failing columns.
 
     The good rows are written to a standardized table alongside.
     """
-    spec = run_spec(YELLOW, "quarantine_feed_rows")
+    spec = run_spec(YELLOW, "quarantine_feed_rows", namespace)
     good = spec.names.base.sibling("_from_feed")
     quarantine = spec.names.raw.sibling("_feed_quarantine")
     feed.split_feed(scan_parquet(spark, landed(data_dir, FEED_FILE)), YELLOW, good, quarantine)
@@ -219,9 +219,9 @@ def not_null_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return not_null_report(trips, "yellow_trips", trips.columns)
 
 
-def summarize_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarize_by_keys(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Curated trips grouped by pickup day and vendor: trips, passengers, revenue, mean total."""
-    spec = run_spec(YELLOW, "summarize_by_keys")
+    spec = run_spec(YELLOW, "summarize_by_keys", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec, stop_after="curated")
     measures = (
         Measure("trip_count", "count"),
@@ -274,12 +274,12 @@ def resent_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_overlap(first, later, YELLOW)
 
 
-def failed_overwrite_keeps_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_overwrite_keeps_table(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Base after a replacement by the strict text standardization failed: unchanged.
 
     Raises if the replacement unexpectedly succeeds.
     """
-    spec = run_spec(YELLOW, "failed_overwrite_keeps_table")
+    spec = run_spec(YELLOW, "failed_overwrite_keeps_table", namespace)
     ingest_raw(spark, landed(data_dir, YELLOW_FILE), spec)
     build_base(spark, spec)
     strict = feed.standardize_text(scan_parquet(spark, landed(data_dir, FEED_FILE)), YELLOW, on_error="fail")
@@ -290,9 +290,9 @@ def failed_overwrite_keeps_table(spark: SparkSession, data_dir: str) -> DataFram
     raise AssertionError("the strict standardization of the text export was expected to fail")
 
 
-def publish_blocked_by_failed_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_blocked_by_failed_check(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The check report of a report model built from raw, whose NULL pickup days block publication."""
-    spec = run_spec(YELLOW, "publish_blocked_by_failed_check")
+    spec = run_spec(YELLOW, "publish_blocked_by_failed_check", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
     published = bag_fingerprint(scan_table(spark, spec.names.enriched))
     unfiltered = label_codes(standardized_frame(scan_table(spark, spec.names.raw), spec), spec)
@@ -310,9 +310,9 @@ def publish_blocked_by_failed_check(spark: SparkSession, data_dir: str) -> DataF
 # --- deliveries and publication modes ----------------------------------------------------
 
 
-def refresh_with_resent_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_with_resent_file(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """All layers from both yellow deliveries; each lands in its own raw table."""
-    spec = run_spec(YELLOW, "refresh_with_resent_file")
+    spec = run_spec(YELLOW, "refresh_with_resent_file", namespace)
     resent_raw = resent_raw_name(spec)
     ingest_raw(spark, landed(data_dir, YELLOW_FILE), spec)
     ingest_raw(spark, landed(data_dir, RESENT_FILE), spec.with_names(spec.names.with_tables(raw=resent_raw)))
@@ -322,25 +322,25 @@ def refresh_with_resent_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, spec.names.enriched)
 
 
-def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_revenue(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The report after a late delivery replaced only the pickup days it touches."""
-    spec = run_spec(YELLOW, "incremental_daily_revenue")
+    spec = run_spec(YELLOW, "incremental_daily_revenue", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
     incremental_update(spark, landed(data_dir, RESENT_FILE), spec, resent_raw_name(spec))
     return scan_table(spark, spec.names.enriched)
 
 
-def daily_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_view(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """One read of the report published as a stored view over curated."""
-    spec = run_spec(YELLOW, "daily_revenue_view")
+    spec = run_spec(YELLOW, "daily_revenue_view", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
     publish_report_view(spark, spec)
     return scan_table(spark, spec.names.enriched)
 
 
-def materialize_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_daily_revenue(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The report rebuilt from curated with no data tests (models-only run)."""
-    spec = run_spec(YELLOW, "materialize_daily_revenue")
+    spec = run_spec(YELLOW, "materialize_daily_revenue", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec, stop_after="curated")
     build_enriched(spark, spec, run_tests=False)
     return scan_table(spark, spec.names.enriched)

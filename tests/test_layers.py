@@ -216,3 +216,14 @@ def test_feed_split_covers_every_row(spark):
     assert good + bad == source.count()
     assert good == scan_table(spark, TableName(ns, "good")).count()
     assert scan_table(spark, TableName(ns, "good")).columns == jobs.standardize_feed_lenient(spark, SF).columns
+
+
+def test_jobs_with_a_namespace_replace_their_tables(spark):
+    ns = namespace("named")
+    first = {r.layer: (r.table_name, r.rows_written) for r in jobs.refresh_all_layers(spark, SF, namespace=ns).collect()}
+    second = {r.layer: (r.table_name, r.rows_written) for r in jobs.refresh_all_layers(spark, SF, namespace=ns).collect()}
+    assert first == second
+    assert first["raw"][0] == f"{ns}_raw.nyc_yellow_taxi_trips"
+    enriched = jobs.build_enriched_daily_revenue(spark, SF, namespace=ns)
+    assert enriched.count() == first["enriched"][1]
+    assert spark.table(f"{ns}_raw.nyc_yellow_taxi_trips").count() == first["raw"][1]
