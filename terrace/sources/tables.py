@@ -90,7 +90,14 @@ def _drop_table(spark: SparkSession, name: TableName) -> None:
 
 
 def _rename(spark: SparkSession, old: TableName, new: TableName) -> None:
+    """Rename a table; a partitioned table's entries are then pointed at its moved folders.
+
+    Without the resync the renamed table's partition entries would still name
+    the old folder, which the next table given that name takes over, and
+    dropping the renamed table would delete the newcomer's partitions.
+    """
     spark.sql(f"ALTER TABLE {old.qualified} RENAME TO {new.qualified}")
+    _resync_partitions(spark, new)
 
 
 def repair_interrupted_swap(spark: SparkSession, name: TableName) -> None:
@@ -103,6 +110,7 @@ def repair_interrupted_swap(spark: SparkSession, name: TableName) -> None:
     if not table_exists(spark, aside):
         return
     if table_exists(spark, name):
+        _resync_partitions(spark, name)
         _drop_table(spark, aside)
     else:
         _rename(spark, aside, name)
@@ -129,6 +137,16 @@ def _swap_in(spark: SparkSession, stage: TableName, target: TableName) -> None:
     spark.catalog.refreshTable(target.qualified)
 
 
+def _resync_partitions(spark: SparkSession, name: TableName) -> None:
+    """Point a partitioned table's partition entries at the folders it now owns.
+
+    Syncing drops entries whose folder is gone and registers the partitions
+    found in the table's own folder; unpartitioned tables are left alone.
+    """
+    if spark.sql(f"DESCRIBE TABLE {name.qualified}").where("col_name = '# Partition Information'").count():
+        spark.sql(f"MSCK REPAIR TABLE {name.qualified} SYNC PARTITIONS")
+
+
 def replace_table(
     df: DataFrame,
     name: TableName | str,

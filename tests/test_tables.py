@@ -89,3 +89,23 @@ def test_names_that_need_quoting(spark):
     target = TableName(namespace("tables"), "order")
     replace_table(spark.createDataFrame([(1,)], "id bigint"), target)
     assert scan_table(spark, target).count() == 1
+
+
+def test_partitioned_replace(spark):
+    target = name()
+    rows = [(1, "2024-01-01"), (2, "2024-01-01"), (3, "2024-01-02")]
+    assert replace_table(spark.createDataFrame(rows, "id bigint, day string"), target, partition_by=["day"]) == 3
+    out = scan_table(spark, target)
+    assert sorted((r.id, r.day) for r in out.collect()) == sorted(rows)
+    assert out.where("day = '2024-01-02'").count() == 1
+
+
+def test_partitioned_replace_twice_and_repair(spark):
+    target = name()
+    replace_table(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, day string"), target, partition_by=["day"])
+    replace_table(spark.createDataFrame([(3, "b"), (4, "c")], "id bigint, day string"), target, partition_by=["day"])
+    assert sorted((r.id, r.day) for r in scan_table(spark, target).collect()) == [(3, "b"), (4, "c")]
+    aside = target.sibling(ASIDE_MARK)
+    spark.sql(f"ALTER TABLE {target.qualified} RENAME TO {aside.qualified}")
+    repair_interrupted_swap(spark, target)
+    assert sorted((r.id, r.day) for r in scan_table(spark, target).collect()) == [(3, "b"), (4, "c")]
