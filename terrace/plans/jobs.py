@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.operators.compare import bag_fingerprint, keyed_mismatches
 from terrace.operators.quality import ChecksFailed, not_null_report
-from terrace.operators.summarize import Measure, order_report, summarize
+from terrace.operators.summarize import Measure, order_report
 from terrace.plans import feed
 from terrace.plans.deliveries import delivery_overlap, merged_deliveries
 from terrace.plans.incremental import incremental_update, publish_report_view
@@ -50,6 +50,16 @@ FEED_FILE = "trip_feed_text.parquet"
 LINEITEM_FILE = "lineitem.parquet"
 
 
+# Revenue per pickup day and vendor: the keys and measures of the vendor summary.
+VENDOR_REPORT_KEYS = ("pickup_date", "vendor_id")
+VENDOR_REPORT_MEASURES = (
+    Measure("trip_count", "count"),
+    Measure("passenger_count", "sum", "passenger_count"),
+    Measure("total_revenue", "sum", "total_amount"),
+    Measure("average_trip_amount", "avg", "total_amount"),
+)
+
+
 def landed(data_dir: str, file_name: str) -> str:
     return data_dir.rstrip("/") + "/" + file_name
 
@@ -219,17 +229,15 @@ def not_null_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return not_null_report(trips, "yellow_trips", trips.columns)
 
 
-def summarize_by_keys(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
-    """Curated trips grouped by pickup day and vendor: trips, passengers, revenue, mean total."""
-    spec = run_spec(YELLOW, "summarize_by_keys", namespace)
-    refresh_all(spark, landed(data_dir, YELLOW_FILE), spec, stop_after="curated")
-    measures = (
-        Measure("trip_count", "count"),
-        Measure("passenger_count", "sum", "passenger_count"),
-        Measure("total_revenue", "sum", "total_amount"),
-        Measure("average_trip_amount", "avg", "total_amount"),
-    )
-    return summarize(scan_table(spark, spec.names.curated), ("pickup_date", "vendor_id"), measures)
+def summarize_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated trips grouped by pickup day and vendor: trips, passengers, revenue, mean total.
+
+    The curated rows come from the landed yellow file through the base and
+    curated rules inside the plan (one scan, one shuffle, nothing written);
+    over a stored curated table the same call is `summarize(scan_table(...),
+    keys, measures)`.
+    """
+    return daily_report_frame(spark, landed(data_dir, YELLOW_FILE), YELLOW, VENDOR_REPORT_KEYS, VENDOR_REPORT_MEASURES)
 
 
 def dropped_trips_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:

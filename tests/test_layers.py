@@ -149,10 +149,14 @@ def test_not_null_report_covers_every_column(spark):
 
 
 def test_summary_by_other_keys_sums_to_curated(spark, refreshed):
-    _, counts = refreshed
+    spec, counts = refreshed
     summary = jobs.summarize_by_keys(spark, SF)
     assert summary.columns == ["pickup_date", "vendor_id", "trip_count", "passenger_count", "total_revenue", "average_trip_amount"]
     assert summary.agg(F.sum("trip_count")).first()[0] == counts["curated"]
+    from terrace.operators.summarize import summarize
+
+    stored = summarize(scan_table(spark, spec.names.curated), jobs.VENDOR_REPORT_KEYS, jobs.VENDOR_REPORT_MEASURES)
+    assert keyed_mismatches(summary, stored, jobs.VENDOR_REPORT_KEYS) == 0
 
 
 def test_feed_split_and_report_laws(spark):
