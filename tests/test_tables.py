@@ -109,3 +109,24 @@ def test_partitioned_replace_twice_and_repair(spark):
     spark.sql(f"ALTER TABLE {target.qualified} RENAME TO {aside.qualified}")
     repair_interrupted_swap(spark, target)
     assert sorted((r.id, r.day) for r in scan_table(spark, target).collect()) == [(3, "b"), (4, "c")]
+
+
+def test_materialize_sql_over_frames_and_tables(spark):
+    from terrace.sources.tables import materialize_sql
+
+    source = name("trips")
+    replace_table(spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 5.0)], "k string, x double"), source)
+    frame = spark.createDataFrame([("a",)], "k string")
+    report = TableName(source.schema, "report")
+    sql = "SELECT t.k, sum(t.x) AS total FROM {trips} t JOIN {wanted} w ON t.k = w.k GROUP BY t.k"
+    assert materialize_sql(spark, sql, {"trips": source.qualified, "wanted": frame}, report) == 1
+    assert [tuple(r) for r in scan_table(spark, report).collect()] == [("a", 3.0)]
+
+
+def test_table_names_parse_and_quote():
+    assert TableName.parse("raw.trips") == TableName("raw", "trips")
+    assert TableName.parse("cat.raw.trips") == TableName("raw", "trips", "cat")
+    assert TableName("raw", "order").qualified == "`raw`.`order`"
+    assert TableName("raw", "t", "cat").qualified_schema == "`cat`.`raw`"
+    with pytest.raises(ValueError):
+        TableName.parse("trips")
