@@ -26,6 +26,12 @@ def quote_identifier(part: str) -> str:
     return "`" + part.replace("`", "``") + "`"
 
 
+def _unquote(part: str) -> str:
+    if len(part) >= 2 and part.startswith("`") and part.endswith("`"):
+        return part[1:-1].replace("``", "`")
+    return part
+
+
 @dataclass(frozen=True)
 class TableName:
     """A table in `schema.table` form, or `catalog.schema.table` when a catalog is set."""
@@ -36,7 +42,8 @@ class TableName:
 
     @classmethod
     def parse(cls, text: str) -> TableName:
-        parts = text.split(".")
+        """Read `schema.table` or `catalog.schema.table`; parts may be back-quoted."""
+        parts = [_unquote(p) for p in text.split(".")]
         if len(parts) == 2:
             return cls(parts[0], parts[1])
         if len(parts) == 3:
@@ -201,16 +208,20 @@ def append_table(df: DataFrame, name: TableName | str, *, fmt: str = "parquet")
 def materialize_sql(
     spark: SparkSession,
     sql: str,
-    sources: Mapping[str, DataFrame | str],
+    sources: Mapping[str, DataFrame | TableName | str],
     name: TableName | str,
     **kwargs,
 ) -> int:
     """Run a `SELECT` over named sources and replace the table `name` with its result.
 
-    `sources` maps each `{placeholder}` in `sql` to a DataFrame or a qualified
-    table name.
+    `sources` maps each `{placeholder}` in `sql` to a DataFrame or a table
+    name. Table names are written into the text as quoted identifiers;
+    DataFrames are passed to `spark.sql`, which plans them in place.
     """
-    return replace_table(spark.sql(sql, **dict(sources)), name, **kwargs)
+    frames = {k: v for k, v in sources.items() if isinstance(v, DataFrame)}
+    tables = {k: as_table_name(v).qualified for k, v in sources.items() if not isinstance(v, DataFrame)}
+    text = sql.format(**tables, **{k: "{" + k + "}" for k in frames})
+    return replace_table(spark.sql(text, **frames), name, **kwargs)
 
 
 def create_view(spark: SparkSession, name: TableName | str, sql: str, sources: Mapping[str, TableName]) -> None:

@@ -126,6 +126,7 @@ def test_materialize_sql_over_frames_and_tables(spark):
 def test_table_names_parse_and_quote():
     assert TableName.parse("raw.trips") == TableName("raw", "trips")
     assert TableName.parse("cat.raw.trips") == TableName("raw", "trips", "cat")
+    assert TableName.parse("`raw`.`order`") == TableName("raw", "order")
     assert TableName("raw", "order").qualified == "`raw`.`order`"
     assert TableName("raw", "t", "cat").qualified_schema == "`cat`.`raw`"
     with pytest.raises(ValueError):
