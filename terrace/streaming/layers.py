@@ -8,6 +8,7 @@ Every row is judged on its own, so late rows are treated like any other.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -41,7 +42,11 @@ def stream_ingest_raw(
     batch that took it. Without `schema`, the layout is read from the files
     already landed (footers only).
     """
-    schema = schema or spark.read.format(spec.source_format).load(landing).schema
+    if schema is None:
+        try:
+            schema = spark.read.format(spec.source_format).load(landing).schema
+        except AnalysisException as error:
+            raise ValueError(f"no layout can be read from {landing!r} yet; pass schema= for an empty landing folder") from error
     reader = spark.readStream.schema(schema).format(spec.source_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

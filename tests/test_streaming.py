@@ -60,3 +60,17 @@ def test_stream_restart_matches_batch(spark, scratch):
     report = scan_table(spark, spec.names.enriched)
     assert report.columns == scan_table(spark, batch.names.enriched).columns
     assert keyed_mismatches(report, scan_table(spark, batch.names.enriched), spec.report_keys, exclude=[STAMPS["enriched"]]) == 0
+
+
+def test_empty_landing_needs_a_schema(spark, scratch):
+    import os
+
+    import pytest
+
+    os.makedirs(f"{scratch}/empty", exist_ok=True)
+    spec = YELLOW.in_namespace(namespace("stream_empty"))
+    with pytest.raises(ValueError, match="schema="):
+        stream_ingest_raw(spark, f"{scratch}/empty", spec, f"{scratch}/ck")
+    schema = spark.read.parquet(YELLOW_PATH).schema
+    stream_ingest_raw(spark, f"{scratch}/empty", spec, f"{scratch}/ck", schema=schema).awaitTermination()
+    assert scan_table(spark, spec.names.raw).count() == 0
