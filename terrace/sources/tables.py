@@ -150,7 +150,8 @@ def _resync_partitions(spark: SparkSession, name: TableName) -> None:
     Syncing drops entries whose folder is gone and registers the partitions
     found in the table's own folder; unpartitioned tables are left alone.
     """
-    if spark.sql(f"DESCRIBE TABLE {name.qualified}").where("col_name = '# Partition Information'").count():
+    described = spark.sql(f"DESCRIBE TABLE {name.qualified}").collect()
+    if any(row.col_name == "# Partition Information" for row in described):
         spark.sql(f"MSCK REPAIR TABLE {name.qualified} SYNC PARTITIONS")
 
 
