@@ -208,6 +208,12 @@ def test_lineitem_keeps_null_flag_group(spark):
     report = jobs.refresh_lineitem_layers(spark, data_dir("odd"))
     assert report.columns == ["ship_date", "l_returnflag", "line_count", "total_quantity", "total_revenue", "average_price", "_enriched_processed_at"]
     assert report.where(F.col("ship_date") < date(1900, 1, 1)).count() == 0
+    lines = spark.read.parquet(f"{data_dir('odd')}/lineitem.parquet")
+    kept_null_flags = lines.where(
+        "l_returnflag IS NULL AND l_shipdate IS NOT NULL AND l_extendedprice >= 0 AND l_quantity >= 0"
+    ).count()
+    assert kept_null_flags > 0
+    assert report.where(F.col("l_returnflag").isNull()).agg(F.sum("line_count")).first()[0] == kept_null_flags
 
 
 def test_feed_split_covers_every_row(spark):
