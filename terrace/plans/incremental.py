@@ -42,14 +42,22 @@ def key_filter(keys: DataFrame, column: str, limit: int = MAX_LISTED_KEYS) -> Ca
 
 
 def append_delivery(spark: SparkSession, spec: LayerSpec, delivery_raw: TableName) -> Callable[[DataFrame], DataFrame]:
-    """Append a landed delivery's base and curated rows; return a filter selecting its rows."""
+    """Append a landed delivery's base and curated rows; return a filter selecting its rows.
+
+    Curated rows are built from the base rows as written, so they carry the
+    same base time stamp as the base table, as in a full refresh.
+    """
     raw = scan_table(spark, delivery_raw)
     of_delivery = key_filter(raw, "_source_file")
-    new_base = base_frame(raw, spec)
-    new_curated = curated_frame(new_base, spec)
-    for target, rows in ((spec.names.base, new_base), (spec.names.curated, new_curated)):
-        if not (table_exists(spark, target) and of_delivery(scan_table(spark, target)).limit(1).count() > 0):
-            append_table(rows, target, fmt=spec.table_format)
+
+    def applied(target: TableName) -> bool:
+        return table_exists(spark, target) and of_delivery(scan_table(spark, target)).limit(1).count() > 0
+
+    if not applied(spec.names.base):
+        append_table(base_frame(raw, spec), spec.names.base, fmt=spec.table_format)
+    if not applied(spec.names.curated):
+        new_base = of_delivery(scan_table(spark, spec.names.base))
+        append_table(curated_frame(new_base, spec), spec.names.curated, fmt=spec.table_format)
     return of_delivery
 
 

@@ -186,6 +186,10 @@ def test_incremental_keeps_untouched_days(spark):
     untouched = [k for k in before if k[0] not in resent_days]
     assert untouched
     assert all(after[k] == before[k] for k in untouched)
+    delivery = F.col("_source_file").contains("yellow_trips_resent")
+    base_stamps = {r[0] for r in scan_table(spark, spec.names.base).where(delivery).select("_base_processed_at").distinct().collect()}
+    curated_stamps = {r[0] for r in scan_table(spark, spec.names.curated).where(delivery).select("_base_processed_at").distinct().collect()}
+    assert len(base_stamps) == 1 and curated_stamps == base_stamps
     # A rerun of the same delivery neither doubles nor loses rows.
     incremental_update(spark, f"{SF}/yellow_trips_resent.parquet", spec, spec.names.raw.sibling("_resent"))
     again = {(r.pickup_date, r.payment_type_name): r.trip_count for r in scan_table(spark, spec.names.enriched).collect()}
