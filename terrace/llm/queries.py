@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import exact_dedup, slots
+from terrace.llm import decontaminate, exact_dedup, line_dedup, slots
 
 #: Shards of the training corpus.
 SHARDS = 24
+#: Documents in which a line may occur before it goes.
+SHARED_LINE_DOCUMENTS = 10
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +28,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that many documents share: its lines, those dropped, and the rest's digest."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_shared_lines(documents, SHARED_LINE_DOCUMENTS)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in windows of benchmark items, and which items those are."""
+    report = decontaminate.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
