@@ -44,9 +44,8 @@ def duplicate_report(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
     copies = tested.where("maybe_repeated").groupBy("text_sha256", "length", "doc_id").agg(F.count("*").alias("copies"))
-    groups = copies.groupBy("text_sha256").agg(
-        F.min(_rank(F.col("length"), F.col("doc_id"))).alias("first"), F.sum("copies").alias("group_size")
-    )
+    first = F.min(_rank(F.col("length"), F.col("doc_id"))).alias("first")
+    groups = stored(copies.groupBy("text_sha256").agg(first, F.sum("copies").alias("group_size")))
     repeated = copies.join(groups, "text_sha256").select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
