@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The ASCII blanks: space and \t \n \v \f \r.
@@ -26,17 +26,22 @@ def whole_text(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """`df` computed once and read from the shared checkpoint folder from then on.
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors reach.
 
-    The folder is the session's `spark.checkpoint.dir`. Where that is not set,
-    as in a local test session, a folder in the warehouse is used.
+    It lies in the session's `spark.checkpoint.dir`. Where that is not set, as
+    in a local test session, it lies in the warehouse.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = context.getConf().get("spark.checkpoint.dir")
-        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(shared or f"{warehouse}/_checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` computed once and read from the shared folder from then on."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

@@ -139,7 +139,7 @@ def pack(cut: DataFrame, group_pieces: int = GROUP_PIECES) -> DataFrame:
         new = [pa.array([first + place for place in places], pa.int64()), pa.array(offsets, pa.int64())]
         return pa.table([*(group.column(name) for name in names), *new], [*names, "sequence_id", "offset"])
 
-    return cut.withColumn("group", F.pmod("draw", F.lit(groups))).groupBy("group").applyInArrow(lambda key, group: fill(key, group), schema)
+    return cut.withColumn("group", F.pmod("draw", F.lit(groups))).groupBy("group").applyInArrow(fill, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import decontaminate, exact_dedup, line_dedup, slots
+from terrace.llm import decontaminate, exact_dedup, language, line_dedup, packing, slots, warc
+from terrace.llm.frames import shared_folder
 
 #: Shards of the training corpus.
 SHARDS = 24
@@ -48,3 +52,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model fitted on the labelled documents that are not held out."""
+    documents = _table(spark, data_dir, "documents")
+    model = language.train(documents)
+    found = language.with_language(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Where every piece of every tokenized document lies in the training sequences."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(packing.pieces(_table(spark, data_dir, "documents"), vocabulary))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages written to WARC archives and read back: sizes, digests, and which pages repeat another's payload."""
+    folder = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(warc.page_records(_table(spark, data_dir, "pages")), folder)
+    read = warc.read_archives(spark, folder, ["record_id", "type", "refers_to", "payload_digest", "payload_bytes"])
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(.*)>$", 1).cast("long")
+    return read.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+    )
