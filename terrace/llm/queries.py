@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import decontaminate, exact_dedup, language, line_dedup, packing, slots, warc
+from terrace.llm import decontaminate, disclosure, exact_dedup, language, line_dedup, packing, slots, warc
 from terrace.llm.frames import shared_folder
 
 #: Shards of the training corpus.
@@ -81,3 +81,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("type").alias("record_type"),
         page("refers_to").alias("refers_to"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifiers in every document, and the words that would disclose them, as spans of code points."""
+    found = disclosure.personal_spans(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda span: span["kind"] < len(disclosure.PATTERNS))
+    kinds = F.array(*map(F.lit, disclosure.KINDS))
+    written = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", F.get(kinds, span["kind"]), span["start"], span["end"])), ",")
+    count = lambda number: F.size(F.filter("spans", lambda span: span["kind"] == number)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(number).alias(f"n_{kind}") for number, kind in enumerate(disclosure.PATTERNS)),
+        F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
