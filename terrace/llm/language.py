@@ -29,7 +29,7 @@ from terrace.llm.frames import free_name, slices
 
 UNDETERMINED = "und"
 #: Labelled texts per language from which the model is fitted, and those of them that are landmarks.
-SAMPLE, LANDMARKS = 400, 80
+SAMPLE, LANDMARKS = 400, 60
 #: Longest character runs, and the places of a presence vector that runs hash into.
 LONGEST_RUN, PLACES = 4, 1 << 16
 #: Characters of the extracts that, beside each whole sample text, teach the model short texts.
@@ -75,14 +75,19 @@ class LanguageModel:
         return found
 
 
-def fitted(present: np.ndarray, labels: list[str], landmarks: np.ndarray) -> LanguageModel:
-    """Kernel ridge regression on Nystroem features; every language weighs the same."""
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    return _unit(np.unpackbits(packed, axis=1))
+
+
+def fitted(packed: np.ndarray, labels: list[str], landmarks: np.ndarray) -> LanguageModel:
+    """Kernel ridge regression on Nystroem features; every language weighs the same. Presence vectors come packed in bits."""
     languages = sorted(set(labels))
-    texts, marks = _unit(present), _unit(present[landmarks])
+    marks = _unpacked(packed[landmarks])
+    kernel = np.concatenate([_unpacked(packed[start : start + BLOCK]) @ marks.T for start in range(0, len(packed), BLOCK)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    features = (texts @ marks.T).astype(np.float64) @ root
+    features = kernel.astype(np.float64) @ root
     own = np.array(labels)[:, None] == np.array(languages)[None, :]
     weight = (own / own.sum(axis=0)).sum(axis=1, keepdims=True)
     target = np.where(own, 1.0, -1.0 / max(1, len(languages) - 1))
@@ -122,9 +127,9 @@ def train(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
     labels = rows.column("lang").to_pylist()
     if not labels:
         return LanguageModel([], np.zeros((PLACES, 0), np.float32))
-    present = np.unpackbits(np.frombuffer(b"".join(rows.column("present").to_pylist()), np.uint8).reshape(len(labels), -1), axis=1).astype(bool)
+    packed = np.frombuffer(b"".join(rows.column("present").to_pylist()), np.uint8).reshape(len(labels), -1)
     landmarks = np.concatenate([np.flatnonzero(np.array(labels) == language)[:LANDMARKS] for language in sorted(set(labels))])
-    return fitted(present, labels, landmarks)
+    return fitted(packed, labels, landmarks)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:

@@ -32,7 +32,9 @@ END_TOKEN = 1
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 20_000
 #: Encoded words that a worker remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
+
+_SPACE_AFTER_BLANK = re.compile(r"\s ")
 
 
 class Encoder:
@@ -49,17 +51,28 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._after_space: dict[str, bytes] = {}
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        return [np.array(encoded.ids, "<u4").tobytes() for encoded in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [re.split(r"(?<=\S)(?= )", text) for text in texts]
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        known = self._known
-        new = list({part for cut in parts for part in cut if part not in known})
-        for part, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[part] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join([known[part] for part in cut]) for cut in parts]
+        cuts = [_cut_at_spaces(text) for text in texts]
+        if len(self._after_space) > _REMEMBERED:
+            self._after_space.clear()
+        known = self._after_space
+        new = list({part for cut in cuts for part in cut[1:] if part not in known})
+        known.update(zip(new, self._ids([" " + part for part in new]), strict=True))
+        starts = self._ids([cut[0] for cut in cuts])
+        return [b"".join([start, *[known[part] for part in cut[1:]]]) for start, cut in zip(starts, cuts, strict=True)]
+
+
+def _cut_at_spaces(text: str) -> list[str]:
+    """The text cut at every space that follows a character other than white space; those spaces are left out."""
+    if not _SPACE_AFTER_BLANK.search(text):
+        return text.split(" ")
+    first, *others = re.split(r"(?<=\S)(?= )", text)
+    return [first, *(part[1:] for part in others)]
 
 
 @lru_cache(maxsize=1)
