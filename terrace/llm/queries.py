@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import decontaminate, disclosure, exact_dedup, language, line_dedup, packing, slots, warc
+from terrace.llm import decontaminate, disclosure, exact_dedup, language, line_dedup, near_dedup, packing, passages, slots, warc
 from terrace.llm.frames import shared_folder
 
 #: Shards of the training corpus.
@@ -96,3 +96,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of near-duplicates: the document that stays, and the group's size."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "keep_id", "group_size", "text_no")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words and more that occur in several documents, also with small changes."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
