@@ -20,10 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Literal shapes accepted for each target type, as full-string regular expressions.
-INT_LITERAL = r"^[+-]?[0-9]+$"
-DOUBLE_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INT_LITERAL = r"^[+-]?[0-9]+\z"
+DOUBLE_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Years 0001 to 9999; the all-zero year marks a missing date in some exports.
-TIMESTAMP_LITERAL = r"^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_LITERAL = r"^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 BLANKS = " \t"
 

@@ -22,7 +22,8 @@ def _quoted(name: str):
 
 
 def bag_fingerprint(df: DataFrame, exclude: Sequence[str] = ()) -> Row:
-    columns = [_quoted(c) for c in df.columns if c not in set(exclude)]
+    # Spark's hash passes over NULLs, so each column's NULL flag is hashed beside it.
+    columns = [value for c in df.columns if c not in set(exclude) for value in (_quoted(c), _quoted(c).isNull())]
     first = F.xxhash64(F.lit("first"), *columns)
     second = F.xxhash64(F.lit("second"), *columns)
     return df.agg(

@@ -1,21 +1,23 @@
 -- Daily revenue by payment label over both yellow deliveries, where a row of the resent file that
--- exactly repeats a row of the first delivery (as bags, in the base layout) is counted once.
+-- exactly repeats a row of the first delivery (as bags, in all delivered columns) is counted once.
 WITH first_delivery AS (
-    SELECT CAST(VendorID AS INTEGER) AS vendor_id, CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_at,
+    SELECT CAST(VendorID AS DOUBLE) AS vendor_id, CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_at,
            CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_at, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
-           CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance,
-           CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
-           CAST(payment_type AS INTEGER) AS payment_type, fare_amount, extra AS extra_amount, mta_tax, tip_amount,
-           tolls_amount, improvement_surcharge, total_amount
+           CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, CAST(RatecodeID AS DOUBLE) AS rate_code,
+           store_and_fwd_flag, CAST(PULocationID AS DOUBLE) AS pickup_location_id,
+           CAST(DOLocationID AS DOUBLE) AS dropoff_location_id, CAST(payment_type AS DOUBLE) AS payment_type,
+           fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+           congestion_surcharge, airport_fee
     FROM yellow_trips
 ),
 later_delivery AS (
-    SELECT CAST(vendorid AS INTEGER) AS vendor_id, CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_at,
+    SELECT CAST(VendorID AS DOUBLE) AS vendor_id, CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_at,
            CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_at, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
-           CAST(trunc(passenger_count) AS INTEGER) AS passenger_count, trip_distance,
-           CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
-           CAST(payment_type AS INTEGER) AS payment_type, fare_amount, extra AS extra_amount, mta_tax, tip_amount,
-           tolls_amount, improvement_surcharge, total_amount
+           CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, CAST(RatecodeID AS DOUBLE) AS rate_code,
+           store_and_fwd_flag, CAST(PULocationID AS DOUBLE) AS pickup_location_id,
+           CAST(DOLocationID AS DOUBLE) AS dropoff_location_id, CAST(payment_type AS DOUBLE) AS payment_type,
+           fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+           congestion_surcharge, airport_fee
     FROM yellow_trips_resent
 ),
 merged AS (
@@ -35,7 +37,7 @@ SELECT
         ELSE 'not_provided'
     END AS payment_type_name,
     CAST(count(*) AS BIGINT) AS trip_count,
-    CAST(sum(passenger_count) AS BIGINT) AS passenger_count,
+    CAST(sum(trunc(passenger_count)) AS BIGINT) AS passenger_count,
     sum(trip_distance) AS total_trip_distance,
     sum(fare_amount) AS fare_amount,
     sum(tip_amount) AS tip_amount,

@@ -1,8 +1,9 @@
 """Comparing two deliveries of the same month.
 
 A later delivery mixes exact re-sends of earlier rows with new late trips.
-Both are standardized to the base layout (so drifted names and types
-compare equal) and matched as bags of rows: each row of the later delivery
+Names are aligned without regard to case and numbers widened, so drifted
+layouts compare equal, and all delivered columns are matched as bags of rows:
+only then are the rows standardized to the base layout. Each row of the later delivery
 counts as repeated as often as it occurs in both deliveries. Spark's
 `intersectAll` does this by grouping equal rows and counting each side, so
 no rows are paired and a frequently repeated row costs one group, not a
@@ -13,17 +14,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from terrace.plans.layers import standardized_frame
 from terrace.plans.spec import LayerSpec
 
 
+def _delivered(df: DataFrame) -> DataFrame:
+    """Every delivered column, in the order of the lower-cased names, with numbers as doubles."""
+    columns = sorted(df.schema.fields, key=lambda field: field.name.lower())
+    widened = [F.col(f.name).cast("double") if isinstance(f.dataType, NumericType) else F.col(f.name) for f in columns]
+    return df.select(*(column.alias(f.name.lower()) for column, f in zip(widened, columns, strict=True)))
+
+
 def delivery_overlap(first: DataFrame, later: DataFrame, spec: LayerSpec, by: str = "pickup_date") -> DataFrame:
     """Per value of `by` in the later delivery: its rows, rows repeating the first delivery, and new rows."""
-    old = standardized_frame(first, spec, keep_lineage=False)
-    new = standardized_frame(later, spec, keep_lineage=False)
-    totals = new.groupBy(by).agg(F.count(F.lit(1)).alias("delivery_rows"))
-    repeated = new.intersectAll(old).groupBy(F.col(by).alias("_key")).agg(F.count(F.lit(1)).alias("_repeated"))
+    old, new = _delivered(first), _delivered(later)
+    totals = standardized_frame(new, spec, keep_lineage=False).groupBy(by).agg(F.count(F.lit(1)).alias("delivery_rows"))
+    repeated = standardized_frame(new.intersectAll(old), spec, keep_lineage=False).groupBy(F.col(by).alias("_key")).agg(F.count(F.lit(1)).alias("_repeated"))
     joined = totals.join(repeated, totals[by].eqNullSafe(repeated["_key"]), "left")
     repeated_rows = F.coalesce(F.col("_repeated"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -41,6 +49,5 @@ def merged_deliveries(first: DataFrame, later: DataFrame, spec: LayerSpec) -> Da
     away, copy for copy, the rows the first delivery already holds
     (`exceptAll`, a bag difference computed by grouping, not pairing).
     """
-    old = standardized_frame(first, spec, keep_lineage=False)
-    new = standardized_frame(later, spec, keep_lineage=False)
-    return old.unionByName(new.exceptAll(old))
+    old, new = _delivered(first), _delivered(later)
+    return standardized_frame(old, spec, keep_lineage=False).unionByName(standardized_frame(new.exceptAll(old), spec, keep_lineage=False))

@@ -6,14 +6,13 @@ affected day are recomputed from all curated rows of those days and swapped
 into the report, while rows of other days are carried over unchanged (time
 stamps included).
 
-Appends are skipped for files whose rows are already present, so rerunning
-an update that stopped midway neither loses nor doubles rows.
-
-Key lists (the delivery's files, the affected days) are applied as `IN`
-filters that reach the Parquet scan and skip row groups by their
-statistics, but only after checking that the list is short; a longer list
-is applied as a semi-join instead, which adaptive execution broadcasts only
-when its measured size allows.
+Every file is judged by itself: its rows are appended where a table has none
+of them, and skipped where it has the same ones, so growing delivery folders
+and reruns of a stopped update neither lose nor double rows. A file whose
+content changed under the same path is refused with `DeliveryChanged`.
+
+The delivery's files and the affected days are applied as semi-joins, which
+adaptive execution broadcasts only when their measured size allows.
 """
 
 from __future__ import annotations
@@ -25,20 +24,37 @@ from pyspark.sql import functions as F
 
 from terrace.operators.quality import CheckSuite
 from terrace.plans.layers import base_frame, build_checked, curated_frame, model_frame, raw_frame
-from terrace.plans.spec import LayerSpec
+from terrace.plans.spec import STAMPS, LayerSpec
 from terrace.sources.tables import TableName, append_table, create_view, replace_table, scan_table, table_exists
 
-# Longest key list applied as an IN filter; longer lists become semi-joins.
-MAX_LISTED_KEYS = 1000
+
+class DeliveryChanged(ValueError):
+    """A landed file no longer has the rows that were taken from it before."""
 
 
-def key_filter(keys: DataFrame, column: str, limit: int = MAX_LISTED_KEYS) -> Callable[[DataFrame], DataFrame]:
-    """A function keeping the rows of a DataFrame whose `column` is among the distinct `keys`."""
+def key_filter(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function keeping the rows of a DataFrame whose `column` is among `keys`, with its columns in their order."""
     distinct = keys.select(column).distinct()
-    listed = [row[0] for row in distinct.limit(limit + 1).collect()]
-    if len(listed) <= limit:
-        return lambda df: df.where(F.col(column).isin(listed))
-    return lambda df: df.join(distinct, column, "left_semi")
+    return lambda df: df.join(distinct, column, "left_semi").select(*df.columns)
+
+
+def _by_file(rows: DataFrame, name: str) -> DataFrame:
+    """One value per file that changes with its rows, whatever their order; time stamps don't count."""
+    values = [v for c in rows.columns if c not in STAMPS.values() for v in (F.col(c), F.col(c).isNull())]
+    total = F.struct(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*values).cast("decimal(38,0)")).alias("hash"))
+    return rows.groupBy("_source_file").agg(total.alias(name))
+
+
+def _append_new_files(spark: SparkSession, rows: DataFrame, target: TableName, fmt: str) -> None:
+    """Append the rows of files that the target has no rows of; raise if it has other rows of a file."""
+    if table_exists(spark, target):
+        held = _by_file(key_filter(rows, "_source_file")(scan_table(spark, target)), "held")
+        compared = _by_file(rows, "landed").join(held, "_source_file", "left")
+        changed = [row[0] for row in compared.where("held is not null and held <> landed").select("_source_file").limit(10).collect()]
+        if changed:
+            raise DeliveryChanged(f"{target.qualified} has other rows of: {', '.join(changed)}")
+        rows = key_filter(compared.where("held is null"), "_source_file")(rows)
+    append_table(rows, target, fmt=fmt)
 
 
 def append_delivery(spark: SparkSession, spec: LayerSpec, delivery_raw: TableName) -> Callable[[DataFrame], DataFrame]:
@@ -49,15 +65,9 @@ def append_delivery(spark: SparkSession, spec: LayerSpec, delivery_raw: TableNam
     """
     raw = scan_table(spark, delivery_raw)
     of_delivery = key_filter(raw, "_source_file")
-
-    def applied(target: TableName) -> bool:
-        return table_exists(spark, target) and of_delivery(scan_table(spark, target)).limit(1).count() > 0
-
-    if not applied(spec.names.base):
-        append_table(base_frame(raw, spec), spec.names.base, fmt=spec.table_format)
-    if not applied(spec.names.curated):
-        new_base = of_delivery(scan_table(spark, spec.names.base))
-        append_table(curated_frame(new_base, spec), spec.names.curated, fmt=spec.table_format)
+    _append_new_files(spark, base_frame(raw, spec), spec.names.base, spec.table_format)
+    new_base = of_delivery(scan_table(spark, spec.names.base))
+    _append_new_files(spark, curated_frame(new_base, spec), spec.names.curated, spec.table_format)
     return of_delivery
 
 
@@ -97,4 +107,4 @@ def publish_report_view(spark: SparkSession, spec: LayerSpec) -> None:
     create_view(spark, spec.names.enriched, spec.model_sql, {"curated": spec.names.curated})
 
 
-__all__ = ["append_delivery", "incremental_update", "key_filter", "publish_report_view", "replace_report_days"]
+__all__ = ["DeliveryChanged", "append_delivery", "incremental_update", "key_filter", "publish_report_view", "replace_report_days"]

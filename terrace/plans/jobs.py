@@ -94,7 +94,7 @@ def build_base_trips(spark: SparkSession, data_dir: str, namespace: str | None =
 def build_curated_trips(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Base trips that pass the business rules, with the payment label."""
     spec = run_spec(YELLOW, "build_curated_trips", namespace)
-    refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
+    refresh_all(spark, landed(data_dir, YELLOW_FILE), spec, stop_after="curated")
     return scan_table(spark, spec.names.curated)
 
 
@@ -293,7 +293,9 @@ def failed_overwrite_keeps_table(spark: SparkSession, data_dir: str, namespace:
     strict = feed.standardize_text(scan_parquet(spark, landed(data_dir, FEED_FILE)), YELLOW, on_error="fail")
     try:
         replace_table(strict, spec.names.base)
-    except Exception:
+    except Exception as failure:
+        if "cannot be converted" not in str(failure):
+            raise
         return scan_table(spark, spec.names.base)
     raise AssertionError("the strict standardization of the text export was expected to fail")
 

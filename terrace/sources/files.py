@@ -24,9 +24,10 @@ def source_file_column() -> Column:
     """Full path of the file each row was read from.
 
     Taken from the scan's hidden metadata, so it is right per row whether the
-    reader was given one file, many files or a folder.
+    reader was given one file, many files or a folder. Spark percent-encodes
+    that path; it is decoded here, with a literal `+` kept.
     """
-    return F.col("_metadata.file_path")
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def with_file_provenance(df: DataFrame, source_system: str) -> DataFrame:

@@ -75,20 +75,31 @@ def ensure_schema(spark: SparkSession, name: TableName) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.qualified_schema}")
 
 
+def _listed(spark: SparkSession, name: TableName) -> bool:
+    return spark.catalog.tableExists(name.qualified)
+
+
 def table_exists(spark: SparkSession, name: TableName | str) -> bool:
+    """Whether the table exists, after putting back one that a stopped swap had set aside."""
     name = as_table_name(name)
-    return spark.catalog.tableExists(name.qualified)
+    if not _listed(spark, name):
+        repair_interrupted_swap(spark, name)
+    return _listed(spark, name)
 
 
 def _table_type(spark: SparkSession, name: TableName) -> str | None:
     """MANAGED, EXTERNAL or VIEW; None when no table has the name."""
-    if not table_exists(spark, name):
+    if not _listed(spark, name):
         return None
     return spark.catalog.getTable(name.qualified).tableType.upper()
 
 
 def scan_table(spark: SparkSession, name: TableName | str) -> DataFrame:
-    """Read a layer table or declared source by name (lazy; pruning reaches the files)."""
+    """Read a layer table or declared source by name (lazy; pruning reaches the files).
+
+    A table that a stopped swap had set aside is put back first.
+    """
+    table_exists(spark, name)
     return spark.table(as_table_name(name).qualified)
 
 
@@ -114,9 +125,9 @@ def repair_interrupted_swap(spark: SparkSession, name: TableName) -> None:
     back; if both exist, the swap had finished and the copy is dropped.
     """
     aside = name.sibling(ASIDE_MARK)
-    if not table_exists(spark, aside):
+    if not _listed(spark, aside):
         return
-    if table_exists(spark, name):
+    if _listed(spark, name):
         _resync_partitions(spark, name)
         _drop_table(spark, aside)
     else:
@@ -138,8 +149,13 @@ def _swap_in(spark: SparkSession, stage: TableName, target: TableName) -> None:
         _rename(spark, stage, target)
     else:
         aside = target.sibling(ASIDE_MARK)
-        _rename(spark, target, aside)
-        _rename(spark, stage, target)
+        try:
+            _rename(spark, target, aside)
+            _rename(spark, stage, target)
+        except BaseException:
+            if not _listed(spark, target):
+                repair_interrupted_swap(spark, target)
+            raise
         _drop_table(spark, aside)
     spark.catalog.refreshTable(target.qualified)
 
@@ -228,11 +244,17 @@ def materialize_sql(
 def create_view(spark: SparkSession, name: TableName | str, sql: str, sources: Mapping[str, TableName]) -> None:
     """Create or replace a stored view from `sql` over catalog tables.
 
-    A table under the same name is dropped first, since a view cannot replace one.
+    A view cannot replace a table, so where one has the name, the view is
+    created under another name and takes over only once it is known to be valid.
     """
     target = as_table_name(name)
     ensure_schema(spark, target)
     text = sql.format(**{k: as_table_name(v).qualified for k, v in sources.items()})
-    if _table_type(spark, target) not in (None, "VIEW"):
-        _drop_table(spark, target)
-    spark.sql(f"CREATE OR REPLACE VIEW {target.qualified} AS {text}")
+    repair_interrupted_swap(spark, target)
+    if _table_type(spark, target) in (None, "VIEW"):
+        spark.sql(f"CREATE OR REPLACE VIEW {target.qualified} AS {text}")
+        return
+    stage = target.sibling(STAGE_MARK + uuid.uuid4().hex[:12])
+    spark.sql(f"CREATE VIEW {stage.qualified} AS {text}")
+    _drop_table(spark, target)
+    spark.sql(f"ALTER VIEW {stage.qualified} RENAME TO {target.qualified}")
