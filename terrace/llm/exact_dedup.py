@@ -21,23 +21,26 @@ from terrace.llm.frames import BLANKS, free_name, stored, whole_text
 
 
 def text_digest(text: str) -> Column:
-    """SHA-256 of the text without ASCII blanks, in lower-case hexadecimal digits."""
-    return F.sha2(F.translate(whole_text(text), BLANKS, "").cast("binary"), 256)
+    """SHA-256 of the text without ASCII blanks, in lower-case hexadecimal digits.
+
+    It is never NULL, and is declared so: else Spark hashes every text once more to test for NULL.
+    """
+    return F.coalesce(F.sha2(F.translate(whole_text(text), BLANKS, "").cast("binary"), 256), F.lit(""))
 
 
 def _rank(length: Column, doc_id: Column) -> Column:
     return F.struct((-length).alias("shorter"), doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"))
 
 
+def _hashed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """(doc_id, text_sha256, length) of every row, stored, so that later passes don't hash the texts again."""
+    length = F.length(whole_text(text)).alias("length")
+    return stored(docs.select(F.col(id_column).alias("doc_id"), text_digest(text).alias("text_sha256"), length))
+
+
 def duplicate_report(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: (id, keep_id, group_size, kept, text_sha256)."""
-    rows = stored(
-        docs.select(
-            F.col(id_column).alias("doc_id"),
-            text_digest(text).alias("text_sha256"),
-            F.length(whole_text(text)).alias("length"),
-        )
-    )
+    rows = _hashed(docs, id_column, text)
     digest = F.col("text_sha256")
     tested = with_maybe(rows, digest, filter_of_repeated(rows, digest), "maybe_repeated")
     single = tested.where("not maybe_repeated").select(
@@ -60,12 +63,14 @@ def duplicate_report(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs` that stay, with all their columns. Texts that surely occur once are not shuffled."""
-    digest, length, maybe, first = (free_name(docs.columns, name) for name in ("digest", "length", "maybe_repeated", "first"))
+    digest, length, maybe = (free_name(docs.columns, name) for name in ("digest", "length", "maybe_repeated"))
+    rows = _hashed(docs, id_column, text)
+    repeated = stored(filter_of_repeated(rows, F.col("text_sha256")))
+    copies = with_maybe(rows, F.col("text_sha256"), repeated, "maybe_repeated").where("maybe_repeated")
+    firsts = copies.groupBy("text_sha256").agg(F.min(_rank(F.col("length"), F.col("doc_id"))).alias("first"))
     hashed = docs.withColumns({digest: text_digest(text), length: F.length(whole_text(text))})
-    repeated = stored(filter_of_repeated(docs.select(text_digest(text).alias(digest)), F.col(digest)))
     tested = with_maybe(hashed, F.col(digest), repeated, maybe)
     group = tested.where(F.col(maybe))
-    firsts = group.groupBy(digest).agg(F.min(_rank(F.col(length), F.col(id_column))).alias(first))
-    is_first = (group[digest] == firsts[digest]) & _rank(F.col(length), F.col(id_column)).eqNullSafe(F.col(first))
+    is_first = (group[digest] == firsts["text_sha256"]) & _rank(group[length], group[id_column]).eqNullSafe(firsts["first"])
     kept = group.join(firsts, is_first, "left_semi").dropDuplicates([digest])
     return tested.where(~F.col(maybe)).select(*docs.columns).unionByName(kept.select(*docs.columns))
