@@ -12,6 +12,10 @@ first and the last text of that band, exactly, and similar ones are linked.
 Linked texts, and all their copies, form a group. So a large group costs as many
 comparisons as it has members, not their square.
 
+Where a band still holds several groups, as with texts that share a long notice,
+its first and last text may be like none of the others. Its texts are looked at
+again with keys of more components, which only very similar texts share.
+
 A text of fewer than five words is one run. Texts without words, and NULL as the
 empty text, are alike only if identical.
 """
@@ -34,7 +38,12 @@ RUN, SIMILARITY = 5, 0.8
 #: At similarity 0.8, two texts share no band in about 1 of 150,000 cases.
 BANDS, ROWS = 30, 5
 
+#: Keys of the second look, and components in each. At similarity 0.8 two texts share about ten, at 0.6 one in seven pairs shares any.
+NARROW_KEYS, NARROW_ROWS = 300, 15
+
 _COMPONENTS = BANDS * ROWS
+_BANDS = np.arange(_COMPONENTS).reshape(BANDS, ROWS)
+_NARROW = np.random.default_rng(5).permuted(np.tile(np.arange(_COMPONENTS), (NARROW_KEYS, 1)), axis=1)[:, :NARROW_ROWS]
 
 
 def weighted_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,21 +103,27 @@ def signatures(words: Words) -> np.ndarray:
     return times
 
 
-def _bands(times: np.ndarray) -> np.ndarray:
-    parts = times.view(np.uint64).reshape(len(times), BANDS, ROWS)
-    total = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(times), BANDS))
-    for row in range(ROWS):
-        total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, row])
+def _keys(times: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """One hash for each text and each row of component numbers."""
+    parts = times.view(np.uint64)
+    total = np.broadcast_to(np.arange(len(components), dtype=np.uint64), (len(times), len(components)))
+    for column in components.T:
+        total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + parts[:, column])
     return total.view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            words = words_of(part.column("text"))
-            worded = np.flatnonzero(np.diff(words.bounds))
-            bands = _bands(signatures(words)[worded])
-            yield pa.RecordBatch.from_arrays([part.column("text_no").take(pa.array(np.repeat(worded, BANDS))), pa.array(bands.ravel())], ["text_no", "band"])
+def _signed(texts: DataFrame, components: np.ndarray) -> DataFrame:
+    """(text_no, band): the keys of all texts that have words."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = words_of(part.column("text"))
+                worded = np.flatnonzero(np.diff(words.bounds))
+                keys = _keys(signatures(words)[worded], components)
+                yield pa.RecordBatch.from_arrays([part.column("text_no").take(pa.array(np.repeat(worded, len(components)))), pa.array(keys.ravel())], ["text_no", "band"])
+
+    return texts.mapInArrow(sign, "text_no long, band long")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,19 +143,44 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["text_no", "other"]).filter(pa.array(alike, pa.bool_()))
 
 
-def _links(texts: DataFrame) -> DataFrame:
-    """(text_no, other): similar texts, each linked with the first or last of a band."""
-    bands = stored(texts.mapInArrow(_sign, "text_no long, band long").distinct())
+def _candidates(bands: DataFrame) -> DataFrame:
+    """(text_no, other): every text with the first and the last text of each of its bands."""
     ends = stored(bands.groupBy("band").agg(F.min("text_no").alias("first"), F.max("text_no").alias("last")).where("first < last"))
     pairs = bands.join(ends, "band").select("text_no", F.explode(F.array("first", "last")).alias("other")).where("text_no <> other")
-    pairs = stored(pairs.select(F.least("text_no", "other").alias("text_no"), F.greatest("text_no", "other").alias("other")).distinct())
-    members = pairs.select(F.explode(F.array("text_no", "other")).alias("text_no")).distinct()
-    compared = with_maybe(texts, F.col("text_no"), filter_of(members, F.col("text_no")), "maybe").where("maybe").select("text_no", "text")
-    compared = stored(compared.dropDuplicates(["text_no"]))
+    return pairs.select(F.least("text_no", "other").alias("text_no"), F.greatest("text_no", "other").alias("other")).distinct()
+
+
+def _chosen(texts: DataFrame, numbers: DataFrame) -> DataFrame:
+    """One row of each text whose number is in `numbers`, and of a few others."""
+    tested = with_maybe(texts, F.col("text_no"), filter_of(numbers, F.col("text_no")), "maybe")
+    return stored(tested.where("maybe").select("text_no", "text").dropDuplicates(["text_no"]))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts are near-duplicates."""
+    compared = _chosen(texts, pairs.select(F.explode(F.array("text_no", "other")).alias("text_no")).distinct())
     others = compared.select(F.col("text_no").alias("other"), F.col("text").alias("other_text"))
     return stored(pairs.join(compared, "text_no").join(others, "other").mapInArrow(_compare, "text_no long, other long"))
 
 
+def _groups(texts: DataFrame) -> DataFrame:
+    """(text_no, group) of all texts that are similar to another."""
+    bands = stored(_signed(texts, _BANDS).distinct())
+    links = _similar(stored(_candidates(bands)), texts)
+    groups = groups_of(links)
+
+    own = F.coalesce("group", "text_no")
+    placed = stored(bands.join(groups, "text_no", "left").select("band", "text_no", own.alias("group")))
+    mixed_bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    unsettled = stored(placed.join(mixed_bands, "band").select("text_no", "group").distinct())
+    again = _chosen(texts, unsettled.select("text_no")).join(unsettled, "text_no")
+    pairs = _candidates(stored(_signed(again.select("text_no", "text"), _NARROW)))
+    others = unsettled.select(F.col("text_no").alias("other"), F.col("group").alias("other_group"))
+    apart = pairs.join(unsettled, "text_no").join(others, "other").where("group <> other_group").select("text_no", "other")
+    more = _similar(stored(apart), texts)
+    return groups if more.isEmpty() else groups_of(links.unionByName(more))
+
+
 def groups_of(links: DataFrame) -> DataFrame:
     """(text_no, group): the smallest text number that each linked text reaches over links."""
     both = stored(links.unionByName(links.select(F.col("other").alias("text_no"), F.col("text_no").alias("other"))).distinct())
@@ -158,7 +198,7 @@ def groups_of(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: (id, keep_id, group_size, text_no). `keep_id` is the smallest id in the group, which stays."""
     keyed = docs.select(F.col(id_column).alias("doc_id"), whole_text(text).alias("text")).withColumn("text_no", F.xxhash64("text"))
-    groups = groups_of(_links(keyed.select("text_no", "text")))
+    groups = _groups(keyed.select("text_no", "text"))
     rows = keyed.select("doc_id", "text_no").join(groups, "text_no", "left").withColumn("group", F.coalesce("group", "text_no"))
     rows = stored(rows)
     sizes = stored(rows.groupBy("group").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))

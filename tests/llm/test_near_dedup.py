@@ -56,6 +56,17 @@ def test_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({keep for _, keep, _ in expected})
 
 
+def test_near_copies_are_found_among_many_texts_with_one_long_notice(spark):
+    rng = random.Random(11)
+    # Texts of words made up for this test; any two of different pairs are less than 0.7 alike.
+    notice, rows = [f"n{i}" for i in range(120)], []
+    for pair in range(300):
+        text = notice + [f"w{rng.randrange(50_000)}" for _ in range(40)]
+        rows += [(2 * pair, " ".join(text), None, None), (2 * pair + 1, " ".join([*text, "more"]), None, None)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {i: (i - i % 2, 2) for i in range(600)}
+
+
 def test_signatures_estimate_the_weighted_similarity():
     rng = random.Random(9)
     shared, errors = [f"s{i}" for i in range(200)], []
