@@ -18,9 +18,7 @@ from terrace.llm.frames import shared_folder
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a recognisable language."""
-    model = language.train(docs)
-    found = language.with_language(docs, model)
-    return found.where(found[found.columns[-2]] != language.UNDETERMINED).select(*docs.columns)
+    return language.in_a_language(docs)
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import zlib
 
 import pytest
 
-from terrace.llm.language import train, with_language
+from terrace.llm.language import in_a_language, train, with_language
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 # Syllables of languages made up for these tests.
@@ -46,3 +46,19 @@ def test_labels_of_held_out_documents_are_not_learned(spark):
 def test_nothing_to_learn_from(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert [row.lang_pred for row in with_language(docs, train(docs)).collect()] == ["und"] * len(rows)
+
+
+def test_texts_with_letters_stay_when_there_is_nothing_to_learn_from(spark):
+    rows = [(i, text, None, None) for i, text in enumerate(["a text without a label", "ж", "12 34 ² !?", "", None])]
+    assert {row.doc_id for row in in_a_language(spark.createDataFrame(rows, SCHEMA)).collect()} == {0, 1}
+
+
+def test_texts_in_no_learned_language_go_and_labelled_ones_stay(spark):
+    rows = [row for row in documents() if len(row[1]) > 100]
+    # Made up: as much of each language, so that the text is in none of them.
+    mixed = " ".join(syllable for group in zip(*SYLLABLES.values(), strict=True) for syllable in group)
+    strange = [(9001, " ".join([mixed] * 5), None, None), (9002, "12 34", None, None)]
+    kept = {row.doc_id for row in in_a_language(spark.createDataFrame([*rows, *strange], SCHEMA)).collect()}
+    assert not kept & {9001, 9002}
+    assert {row[0] for row in rows if zlib.crc32(str(row[0]).encode()) % 5 == 0} <= kept
+    assert len(kept) >= 0.98 * len(rows)
