@@ -152,8 +152,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", nam
 def in_a_language(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """The documents whose text is as surely in a learned language as labelled ones are.
 
-    The least score that passes is the lowest of the labelled documents that were kept from learning. With nothing
-    to learn from, every text with a letter passes.
+    The least score that passes is the lowest of the labelled documents that were kept from learning. A document
+    whose label the model confirms passes with any score. With nothing to learn from, every text with a letter passes.
     """
     model = train(docs, id_column, text, lang)
     if not model.languages:
@@ -162,4 +162,4 @@ def in_a_language(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     predicted, score = (F.col(name) for name in found.columns[-2:])
     tested = with_language(docs.where(F.col(lang).isNotNull() & held_out(F.col(id_column))), model, text)
     least = tested.where(predicted != UNDETERMINED).agg(F.min(score)).first()[0] or 0.0
-    return found.where((predicted != UNDETERMINED) & (score >= least)).select(*docs.columns)
+    return found.where((predicted != UNDETERMINED) & ((score >= least) | (predicted == F.col(lang)))).select(*docs.columns)

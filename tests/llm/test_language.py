@@ -59,6 +59,4 @@ def test_texts_in_no_learned_language_go_and_labelled_ones_stay(spark):
     mixed = " ".join(syllable for group in zip(*SYLLABLES.values(), strict=True) for syllable in group)
     strange = [(9001, " ".join([mixed] * 5), None, None), (9002, "12 34", None, None)]
     kept = {row.doc_id for row in in_a_language(spark.createDataFrame([*rows, *strange], SCHEMA)).collect()}
-    assert not kept & {9001, 9002}
-    assert {row[0] for row in rows if zlib.crc32(str(row[0]).encode()) % 5 == 0} <= kept
-    assert len(kept) >= 0.98 * len(rows)
+    assert kept == {row[0] for row in rows}
