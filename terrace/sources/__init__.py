@@ -6,9 +6,12 @@ from terrace.sources.tables import (
     append_table,
     create_view,
     materialize_sql,
+    published_query,
     replace_table,
+    restore,
     scan_table,
     table_exists,
+    versions,
 )
 
 __all__ = [
@@ -16,9 +19,12 @@ __all__ = [
     "append_table",
     "create_view",
     "materialize_sql",
+    "published_query",
     "replace_table",
+    "restore",
     "scan_parquet",
     "scan_table",
     "table_exists",
+    "versions",
     "with_file_provenance",
 ]

@@ -1,24 +1,27 @@
-"""Catalog tables: names, reads, and replacement that never loses the old table.
-
-Plain Parquet tables have no transaction log, and a failed
-`saveAsTable(mode="overwrite")` deletes the old files before the new ones exist.
-`replace_table` therefore writes the new content to a staging table, lets the
-caller inspect it, and only then swaps it in with catalog renames. A run that
-stops before the swap leaves the previous table untouched; a run that stops
-inside the swap is repaired by the next call on the same table.
+"""Catalog tables: names, reads, and replacement that readers never notice half done.
+
+A published name is a view over one version of its table, and every version is
+a table of its own that is never changed once written. Replacing a table writes
+a new version, lets the caller inspect it, and then points the view at it: one
+catalog change, no data file moves, and every reader gets the old or the new
+version whole. Earlier versions stay readable, so `restore` can bring one back.
+
+Versions are ordinary tables named `<table>__v<time>_<random>`. The library
+never drops one that an earlier run left; `DROP TABLE` does, once nobody needs it.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-STAGE_MARK = "__stage_"
-ASIDE_MARK = "__previous"
+VERSION_MARK = "__v"
 
 
 def quote_identifier(part: str) -> str:
@@ -75,100 +78,106 @@ def ensure_schema(spark: SparkSession, name: TableName) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.qualified_schema}")
 
 
-def _listed(spark: SparkSession, name: TableName) -> bool:
-    return spark.catalog.tableExists(name.qualified)
-
-
 def table_exists(spark: SparkSession, name: TableName | str) -> bool:
-    """Whether the table exists, after putting back one that a stopped swap had set aside."""
-    name = as_table_name(name)
-    if not _listed(spark, name):
-        repair_interrupted_swap(spark, name)
-    return _listed(spark, name)
+    return spark.catalog.tableExists(as_table_name(name).qualified)
 
 
-def _table_type(spark: SparkSession, name: TableName) -> str | None:
-    """MANAGED, EXTERNAL or VIEW; None when no table has the name."""
-    if not _listed(spark, name):
-        return None
-    return spark.catalog.getTable(name.qualified).tableType.upper()
+def _is_view(spark: SparkSession, name: TableName) -> bool:
+    return spark.catalog.getTable(name.qualified).tableType.upper() == "VIEW"
 
 
 def scan_table(spark: SparkSession, name: TableName | str) -> DataFrame:
     """Read a layer table or declared source by name (lazy; pruning reaches the files).
 
-    A table that a stopped swap had set aside is put back first.
+    The version is settled by this call: a later replacement does not change what the DataFrame reads.
     """
-    table_exists(spark, name)
     return spark.table(as_table_name(name).qualified)
 
 
-def _drop_table(spark: SparkSession, name: TableName) -> None:
+def drop_table(spark: SparkSession, name: TableName) -> None:
+    """Drop a table that the calling run has made itself."""
     spark.sql(f"DROP TABLE IF EXISTS {name.qualified}")
 
 
-def _rename(spark: SparkSession, old: TableName, new: TableName) -> None:
-    """Rename a table; a partitioned table's entries are then pointed at its moved folders.
+# --- versions ----------------------------------------------------------------------------
 
-    Without the resync the renamed table's partition entries would still name
-    the old folder, which the next table given that name takes over, and
-    dropping the renamed table would delete the newcomer's partitions.
-    """
-    spark.sql(f"ALTER TABLE {old.qualified} RENAME TO {new.qualified}")
-    _resync_partitions(spark, new)
 
+def _new_version(name: TableName) -> TableName:
+    """A free name for a version; names sort in the order in which versions were begun."""
+    now = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return name.sibling(f"{VERSION_MARK}{now}_{uuid.uuid4().hex[:8]}")
 
-def repair_interrupted_swap(spark: SparkSession, name: TableName) -> None:
-    """Finish or undo a swap that stopped between its two renames.
 
-    If the target is missing but the set-aside copy exists, the copy is moved
-    back; if both exist, the swap had finished and the copy is dropped.
-    """
-    aside = name.sibling(ASIDE_MARK)
-    if not _listed(spark, aside):
-        return
-    if _listed(spark, name):
-        _resync_partitions(spark, name)
-        _drop_table(spark, aside)
-    else:
-        _rename(spark, aside, name)
-        spark.catalog.refreshTable(name.qualified)
-
-
-def _swap_in(spark: SparkSession, stage: TableName, target: TableName) -> None:
-    """Move the staging table into the target's name, setting any old table aside first.
-
-    The new table lands in the same folder the old one used, so cached file
-    listings of the name are refreshed afterwards.
+def _select(columns: Sequence[str], source: TableName) -> str:
+    return f"SELECT {', '.join(map(quote_identifier, columns))} FROM {source.qualified}"
+
+
+def published_query(spark: SparkSession, name: TableName | str) -> str | None:
+    """What a published name shows at present, as the query of its view; None if there is no such view.
+
+    The query names the version, so keeping it is enough to `restore` that version later.
     """
-    kind = _table_type(spark, target)
-    if kind == "VIEW":
-        spark.sql(f"DROP VIEW {target.qualified}")
-        kind = None
-    if kind is None:
-        _rename(spark, stage, target)
-    else:
-        aside = target.sibling(ASIDE_MARK)
-        try:
-            _rename(spark, target, aside)
-            _rename(spark, stage, target)
-        except BaseException:
-            if not _listed(spark, target):
-                repair_interrupted_swap(spark, target)
-            raise
-        _drop_table(spark, aside)
-    spark.catalog.refreshTable(target.qualified)
+    name = as_table_name(name)
+    if not table_exists(spark, name) or not _is_view(spark, name):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name.qualified}")
+    return described.where("col_name = 'View Text'").first()["data_type"]
 
 
-def _resync_partitions(spark: SparkSession, name: TableName) -> None:
-    """Point a partitioned table's partition entries at the folders it now owns.
+def _publish(spark: SparkSession, name: TableName, query: str) -> None:
+    """Let the name show `query` from now on, by one catalog change.
 
-    Syncing drops entries whose folder is gone and registers the partitions
-    found in the table's own folder; unpartitioned tables are left alone.
+    A plain table of that name, as a stream or another tool leaves it, first
+    becomes a version. Only this first time is the name missing for a moment.
     """
-    described = spark.sql(f"DESCRIBE TABLE {name.qualified}").collect()
-    if any(row.col_name == "# Partition Information" for row in described):
-        spark.sql(f"MSCK REPAIR TABLE {name.qualified} SYNC PARTITIONS")
+    if table_exists(spark, name):
+        if _is_view(spark, name):
+            spark.sql(f"ALTER VIEW {name.qualified} AS {query}")
+            return
+        spark.sql(query).schema  # raises for an invalid query while the table still has its name
+        _set_aside(spark, name)
+    spark.sql(f"CREATE VIEW {name.qualified} AS {query}")
+
+
+def _set_aside(spark: SparkSession, name: TableName) -> None:
+    """Make a plain table a version. The partitions of a renamed table still name its old folder, so they are synced."""
+    version = _new_version(name)
+    spark.sql(f"ALTER TABLE {name.qualified} RENAME TO {version.qualified}")
+    described = spark.sql(f"DESCRIBE TABLE {version.qualified}")
+    if not described.where("col_name = '# Partition Information'").isEmpty():
+        spark.sql(f"MSCK REPAIR TABLE {version.qualified} SYNC PARTITIONS")
+
+
+def versions(spark: SparkSession, name: TableName | str) -> list[TableName]:
+    """All versions of a table that still exist, also parts that were appended, oldest first."""
+    name = as_table_name(name)
+    listed = spark.sql(f"SHOW TABLES IN {name.qualified_schema} LIKE '{name.table}{VERSION_MARK}*'").collect()
+    pattern = re.compile(re.escape(name.table.lower() + VERSION_MARK) + r"\d{20}_[0-9a-f]{8}")
+    found = sorted(row.tableName for row in listed if pattern.fullmatch(row.tableName.lower()))
+    return [TableName(name.schema, table, name.catalog) for table in found]
+
+
+def restore(spark: SparkSession, name: TableName | str, query: str) -> None:
+    """Let the name show again what it showed when `published_query` returned `query`."""
+    _publish(spark, as_table_name(name), query)
+
+
+def _write_version(df: DataFrame, name: TableName, fmt: str, partition_by: Sequence[str]) -> tuple[TableName, int]:
+    """Write `df` as a new version that nobody sees yet; return it and its rows, counted during the write."""
+    version = _new_version(name)
+    observation = Observation()
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    try:
+        writer.saveAsTable(version.qualified)
+    except BaseException:
+        drop_table(df.sparkSession, version)
+        raise
+    return version, int(observation.get["rows"])
+
+
+# --- writes ------------------------------------------------------------------------------
 
 
 def replace_table(
@@ -181,45 +190,45 @@ def replace_table(
 ) -> int:
     """Replace a table's rows and columns with `df`; return the number of rows written.
 
-    The rows are counted while they are written (no second pass over the
-    input). `inspect`, if given, is called with the staging table before the
-    swap; raising from it refuses publication and keeps the old table.
+    `inspect`, if given, is called with the new version before it is
+    published; raising from it refuses publication and keeps the old version.
     """
     spark = df.sparkSession
     target = as_table_name(name)
     ensure_schema(spark, target)
-    repair_interrupted_swap(spark, target)
-    stage = target.sibling(STAGE_MARK + uuid.uuid4().hex[:12])
-    observation = Observation()
-    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.saveAsTable(stage.qualified)
-        rows = int(observation.get["rows"])
-        if inspect is not None:
-            inspect(stage)
-        _swap_in(spark, stage, target)
-    except BaseException:
-        _drop_table(spark, stage)
-        raise
+    version, rows = _write_version(df, target, fmt, partition_by)
+    if inspect is not None:
+        try:
+            inspect(version)
+        except BaseException:
+            drop_table(spark, version)
+            raise
+    _publish(spark, target, _select(df.columns, version))
     return rows
 
 
 def append_table(df: DataFrame, name: TableName | str, *, fmt: str = "parquet") -> int:
     """Append `df` to a table, creating it when absent; return the rows appended.
 
-    Each append is one job commit, so a failed append adds nothing.
+    The rows become a table of their own, which the published name then shows
+    together with what it showed before, so readers get all of them or none.
+    Every append adds a part to the view; the next replacement makes it one again.
+    A plain table, as streams keep it, is appended to in place.
     """
     spark = df.sparkSession
     target = as_table_name(name)
-    ensure_schema(spark, target)
-    repair_interrupted_swap(spark, target)
-    observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("append").saveAsTable(
-        target.qualified
-    )
-    return int(observation.get["rows"])
+    shown = published_query(spark, target)
+    if shown is None and not table_exists(spark, target):
+        return replace_table(df, target, fmt=fmt)
+    if shown is None:
+        observation = Observation()
+        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        counted.write.format(fmt).mode("append").saveAsTable(target.qualified)
+        return int(observation.get["rows"])
+    layout = scan_table(spark, target).schema
+    part, rows = _write_version(df.to(layout), target, fmt, ())
+    _publish(spark, target, f"{shown} UNION ALL {_select(layout.names, part)}")
+    return rows
 
 
 def materialize_sql(
@@ -242,19 +251,10 @@ def materialize_sql(
 
 
 def create_view(spark: SparkSession, name: TableName | str, sql: str, sources: Mapping[str, TableName]) -> None:
-    """Create or replace a stored view from `sql` over catalog tables.
+    """Publish a query over catalog tables under a name: every read computes it anew.
 
-    A view cannot replace a table, so where one has the name, the view is
-    created under another name and takes over only once it is known to be valid.
+    It takes the place of whatever the name showed before, and an invalid query changes nothing.
     """
     target = as_table_name(name)
     ensure_schema(spark, target)
-    text = sql.format(**{k: as_table_name(v).qualified for k, v in sources.items()})
-    repair_interrupted_swap(spark, target)
-    if _table_type(spark, target) in (None, "VIEW"):
-        spark.sql(f"CREATE OR REPLACE VIEW {target.qualified} AS {text}")
-        return
-    stage = target.sibling(STAGE_MARK + uuid.uuid4().hex[:12])
-    spark.sql(f"CREATE VIEW {stage.qualified} AS {text}")
-    _drop_table(spark, target)
-    spark.sql(f"ALTER VIEW {stage.qualified} RENAME TO {target.qualified}")
+    _publish(spark, target, sql.format(**{k: as_table_name(v).qualified for k, v in sources.items()}))

@@ -1,4 +1,4 @@
-"""Late deliveries whose folders grow or change, stopped swaps, and file paths as they are on storage."""
+"""Late deliveries whose folders grow or change, and file paths as they are on storage."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from terrace.plans.deliveries import delivery_overlap
 from terrace.plans.layers import raw_frame, refresh_all
 from terrace.plans.spec import STAMPS
 from terrace.plans.trips import YELLOW
-from terrace.sources import tables
-from terrace.sources.tables import TableName, create_view, replace_table, scan_table, table_exists
+from terrace.sources.tables import TableName, create_view, replace_table, scan_table
 
 from .conftest import data_dir, namespace
 
@@ -49,32 +48,6 @@ def test_growing_and_changed_delivery_folders(spark, scratch):
     assert trips.count()
 
 
-@pytest.mark.parametrize("broken", [1, 2])
-def test_failed_rename_leaves_the_old_table(spark, monkeypatch, broken):
-    name = TableName(namespace(), "kept")
-    replace_table(spark.range(5), name)
-    rename, calls = tables._rename, []
-
-    def failing(*args):
-        calls.append(args)
-        if len(calls) == broken:
-            raise RuntimeError("made to fail by this test")
-        rename(*args)
-
-    monkeypatch.setattr(tables, "_rename", failing)
-    with pytest.raises(RuntimeError, match="made to fail"):
-        replace_table(spark.range(9), name)
-    assert scan_table(spark, name).count() == 5
-
-
-def test_stopped_swap_is_repaired_by_reads(spark):
-    name = TableName(namespace(), "set_aside")
-    replace_table(spark.range(5), name)
-    tables._rename(spark, name, name.sibling(tables.ASIDE_MARK))
-    assert table_exists(spark, name)
-    assert scan_table(spark, name).count() == 5
-
-
 def test_invalid_view_keeps_the_table(spark):
     name = TableName(namespace(), "published")
     replace_table(spark.range(5), name)

@@ -1,18 +1,18 @@
-"""Table replacement: rows and schema replaced, failures keep the old table, stopped swaps repaired."""
+"""Table replacement: rows and schema replaced, readers always see a whole version, failures keep the old one."""
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from terrace.sources.tables import (
-    ASIDE_MARK,
     TableName,
     append_table,
     create_view,
-    repair_interrupted_swap,
+    published_query,
     replace_table,
+    restore,
     scan_table,
-    table_exists,
+    versions,
 )
 from tests.conftest import namespace
 
@@ -37,8 +37,7 @@ def test_failed_write_keeps_previous_table(spark):
     with pytest.raises(PySparkException):
         replace_table(failing, target)
     assert sorted(r.id for r in scan_table(spark, target).collect()) == [1, 2, 3]
-    leftovers = [t.name for t in spark.catalog.listTables(target.schema) if t.name != target.table]
-    assert leftovers == []
+    assert len(versions(spark, target)) == 1
 
 
 def test_refused_inspection_keeps_previous_table(spark):
@@ -54,15 +53,51 @@ def test_refused_inspection_keeps_previous_table(spark):
     assert [r.id for r in scan_table(spark, target).collect()] == [1]
 
 
-def test_swap_stopped_between_renames_is_repaired(spark):
+def test_readers_always_get_a_whole_version(spark, monkeypatch):
+    """Reads at every catalog command and Spark job of a replacement see the old rows or the new ones."""
     target = name()
-    replace_table(spark.createDataFrame([(1,), (2,)], "id bigint"), target)
-    aside = target.sibling(ASIDE_MARK)
-    spark.sql(f"ALTER TABLE {target.qualified} RENAME TO {aside.qualified}")
-    assert not spark.catalog.tableExists(target.qualified)
-    repair_interrupted_swap(spark, target)
-    assert sorted(r.id for r in scan_table(spark, target).collect()) == [1, 2]
-    assert not table_exists(spark, aside)
+    replace_table(spark.range(3), target)
+    early = scan_table(spark, target)
+    seen, sql = [], type(spark).sql
+
+    def reading(session, text, *args, **kwargs):
+        seen.append(session.table(target.qualified).count())
+        done = sql(session, text, *args, **kwargs)
+        seen.append(session.table(target.qualified).count())
+        return done
+
+    monkeypatch.setattr(type(spark), "sql", reading)
+    replace_table(spark.range(7), target, inspect=lambda version: seen.append(scan_table(spark, target).count()))
+    monkeypatch.undo()
+    assert set(seen) == {3, 7} and seen == sorted(seen)
+    assert early.count() == 3
+
+
+def test_restore_brings_back_rows_and_columns(spark):
+    target = name()
+    replace_table(spark.createDataFrame([(1, "a")], "id int, k string"), target)
+    first = published_query(spark, target)
+    replace_table(spark.range(4), target)
+    second = published_query(spark, target)
+    for query, columns, rows in ((first, ["id", "k"], 1), (second, ["id"], 4), (first, ["id", "k"], 1), (first, ["id", "k"], 1)):
+        restore(spark, target, query)
+        assert scan_table(spark, target).columns == columns
+        assert scan_table(spark, target).count() == rows
+
+
+def test_plain_tables_are_replaced_too(spark):
+    """Tables made by streams or other tools, also partitioned ones, stay readable as a version."""
+    for partition in ([], ["day"]):
+        target = name()
+        spark.sql(f"CREATE SCHEMA {target.qualified_schema}")
+        plain = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, day string")
+        plain.write.partitionBy(*partition).saveAsTable(target.qualified)
+        with pytest.raises(PySparkException):
+            create_view(spark, target, "SELECT missing FROM {t}", {"t": target})
+        assert scan_table(spark, target).count() == 2
+        replace_table(spark.range(5), target)
+        assert scan_table(spark, target).count() == 5
+        assert sorted(scan_table(spark, version).count() for version in versions(spark, target)) == [2, 5]
 
 
 def test_append_adds_rows(spark):
@@ -70,6 +105,18 @@ def test_append_adds_rows(spark):
     assert append_table(spark.createDataFrame([(1,)], "id bigint"), target) == 1
     assert append_table(spark.createDataFrame([(2,), (3,)], "id bigint"), target) == 2
     assert scan_table(spark, target).count() == 3
+    before = scan_table(spark, target)
+    append_table(spark.createDataFrame([(4, 9)], "other int, id int").drop("other"), target)
+    assert sorted(r.id for r in scan_table(spark, target).collect()) == [1, 2, 3, 9]
+    assert before.count() == 3
+
+
+def test_append_to_a_plain_table(spark):
+    target = name()
+    spark.sql(f"CREATE SCHEMA {target.qualified_schema}")
+    spark.range(2).write.saveAsTable(target.qualified)
+    assert append_table(spark.range(3), target) == 3
+    assert scan_table(spark, target).count() == 5
 
 
 def test_view_and_table_replace_each_other(spark):
@@ -100,15 +147,12 @@ def test_partitioned_replace(spark):
     assert out.where("day = '2024-01-02'").count() == 1
 
 
-def test_partitioned_replace_twice_and_repair(spark):
+def test_partitioned_replace_twice_keeps_column_order(spark):
     target = name()
-    replace_table(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, day string"), target, partition_by=["day"])
-    replace_table(spark.createDataFrame([(3, "b"), (4, "c")], "id bigint, day string"), target, partition_by=["day"])
-    assert sorted((r.id, r.day) for r in scan_table(spark, target).collect()) == [(3, "b"), (4, "c")]
-    aside = target.sibling(ASIDE_MARK)
-    spark.sql(f"ALTER TABLE {target.qualified} RENAME TO {aside.qualified}")
-    repair_interrupted_swap(spark, target)
-    assert sorted((r.id, r.day) for r in scan_table(spark, target).collect()) == [(3, "b"), (4, "c")]
+    replace_table(spark.createDataFrame([("a", 1), ("b", 2)], "day string, id bigint"), target, partition_by=["day"])
+    replace_table(spark.createDataFrame([("b", 3), ("c", 4)], "day string, id bigint"), target, partition_by=["day"])
+    assert scan_table(spark, target).columns == ["day", "id"]
+    assert sorted(map(tuple, scan_table(spark, target).collect())) == [("b", 3), ("c", 4)]
 
 
 def test_materialize_sql_over_frames_and_tables(spark):
