@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURE_FUNCTIONS = ("count", "sum", "avg", "min", "max")
+SUM_MARK, COUNT_MARK = "__sum", "__values"
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,32 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -
     return df.groupBy(*keys).agg(*(m.expr() for m in measures))
 
 
+def partial_totals(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Like `summarize`, but so that the rows of several parts can be merged into whole totals.
+
+    A mean is kept as two columns, its sum and the number of its values.
+    """
+    parts = []
+    for m in measures:
+        if m.fn == "avg":
+            values = F.col("`" + m.column + "`")
+            parts += [F.sum(values).alias(m.name + SUM_MARK), F.count(values).alias(m.name + COUNT_MARK)]
+        else:
+            parts.append(m.expr())
+    return df.groupBy(*keys).agg(*parts)
+
+
+def merge_totals(parts: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """The summary of all rows behind `parts`, which are rows of `partial_totals`."""
+    merged = []
+    for m in measures:
+        if m.fn == "avg":
+            merged.append(F.try_divide(F.sum(m.name + SUM_MARK), F.sum(m.name + COUNT_MARK)).alias(m.name))
+        else:
+            merged.append(getattr(F, "sum" if m.fn == "count" else m.fn)(m.name).alias(m.name))
+    return parts.groupBy(*keys).agg(*merged)
+
+
 def order_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ascending by `keys` (strings in code-point order, NULLs first)."""
     return df.orderBy(*(F.col(k).asc_nulls_first() for k in keys))

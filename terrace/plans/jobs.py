@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding the landed files
 (`yellow_trips.parquet`, `yellow_trips_resent.parquet`, `green_trips.parquet`,
-`trip_feed_text.parquet`, `lineitem.parquet`), does its work on Spark, and
+`trip_feed_text.parquet`, `lineitem.parquet`, `trip_deliveries.parquet`), does its work on Spark, and
 returns the DataFrame it produces (usually a table read back after the write).
 
 Jobs that write tables put them under schemas prefixed with `namespace`
@@ -14,14 +14,18 @@ a fresh one, so runs in one session never overwrite each other's tables.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrace.operators.compare import bag_fingerprint, keyed_mismatches
 from terrace.operators.quality import ChecksFailed, not_null_report
 from terrace.operators.summarize import Measure, order_report
 from terrace.plans import feed
 from terrace.plans.deliveries import delivery_overlap, merged_deliveries
+from terrace.plans.file_loads import FileLayers, load_files, withdraw_file
+from terrace.plans.file_reports import arrival_delays, file_differences, report_history
 from terrace.plans.incremental import incremental_update, publish_report_view
 from terrace.plans.layers import (
     build_base,
@@ -32,6 +36,7 @@ from terrace.plans.layers import (
     daily_report_frame,
     ingest_raw,
     label_codes,
+    raw_frame,
     refresh_all,
     report_from_standardized,
     standardized_frame,
@@ -48,6 +53,7 @@ RESENT_FILE = "yellow_trips_resent.parquet"
 GREEN_FILE = "green_trips.parquet"
 FEED_FILE = "trip_feed_text.parquet"
 LINEITEM_FILE = "lineitem.parquet"
+DELIVERIES_FILE = "trip_deliveries.parquet"
 
 
 # Revenue per pickup day and vendor: the keys and measures of the vendor summary.
@@ -340,6 +346,68 @@ def incremental_daily_revenue(spark: SparkSession, data_dir: str, namespace: str
     return scan_table(spark, spec.names.enriched)
 
 
+def delivered_layers(job: str, namespace: str | None = None) -> FileLayers:
+    """The yellow layers as fed by daily files that may be delivered again."""
+    return FileLayers(run_spec(YELLOW, job, namespace), "file_id", "delivered_at")
+
+
+def load_landed_copies(spark: SparkSession, data_dir: str, layers: FileLayers, as_of: datetime | None = None) -> int:
+    """Load the copies that had landed by `as_of` (all, when None) and are not loaded yet."""
+    rows = raw_frame(spark, landed(data_dir, DELIVERIES_FILE), layers.spec)
+    return load_files(spark, rows if as_of is None else rows.where(F.col(layers.delivered) <= F.lit(as_of)), layers)
+
+
+def load_trip_deliveries(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """The daily revenue table after loading the daily files that have landed since the last run."""
+    layers = delivered_layers("load_trip_deliveries", namespace)
+    load_landed_copies(spark, data_dir, layers)
+    return scan_table(spark, layers.spec.names.enriched)
+
+
+def withdraw_trip_file(spark: SparkSession, data_dir: str, file_id: int | None = None, namespace: str | None = None) -> DataFrame:
+    """The daily revenue table after one daily file was taken back out of every layer; by default the largest."""
+    layers = delivered_layers("withdraw_trip_file", namespace)
+    load_landed_copies(spark, data_dir, layers)
+    if file_id is None:
+        sizes = scan_table(spark, layers.spec.names.raw).groupBy(layers.file).count()
+        largest = sizes.orderBy(F.desc("count"), layers.file).first()
+        file_id = largest[layers.file] if largest else None
+    withdraw_file(spark, layers, file_id)
+    return scan_table(spark, layers.spec.names.enriched)
+
+
+def revenue_by_source_file(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Daily revenue by payment label and daily file: what each file in force adds to the report."""
+    layers = delivered_layers("revenue_by_source_file", namespace)
+    load_landed_copies(spark, data_dir, layers)
+    totals = scan_table(spark, layers.by_file)
+    keys = [*layers.spec.report_keys, layers.file]
+    return totals.select(*keys, *(c for c in totals.columns if c not in keys))
+
+
+def late_trip_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed copy of a daily file: how many trips it brought how many days after their pickup day."""
+    copies = scan_parquet(spark, landed(data_dir, DELIVERIES_FILE))
+    return arrival_delays(copies, "file_id", "delivered_at", "tpep_pickup_datetime")
+
+
+def daily_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of daily revenue by payment label as daily files landed, and how long each held."""
+    copies = scan_parquet(spark, landed(data_dir, DELIVERIES_FILE))
+    return report_history(copies, YELLOW, "file_id", "delivered_at", "total_amount")
+
+
+def audit_loaded_files(spark: SparkSession, data_dir: str, raw_table: TableName) -> DataFrame:
+    """Per daily file: the rows that a raw table lacks of the latest landed copy, and those it has beyond it."""
+    copies = scan_parquet(spark, landed(data_dir, DELIVERIES_FILE))
+    latest = copies.groupBy("file_id").agg(F.max("delivered_at").alias("delivered_at"))
+    trip_columns = [c for c in copies.columns if c not in ("file_id", "delivered_at")]
+    current = copies.join(latest, ["file_id", "delivered_at"], "left_semi")
+    found = file_differences(current, scan_table(spark, raw_table), "file_id", trip_columns)
+    matches = (F.col("missing_rows") == 0) & (F.col("surplus_rows") == 0)
+    return found.withColumnRenamed("loaded_rows", "raw_rows").withColumn("matches", matches)
+
+
 def daily_revenue_view(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """One read of the report published as a stored view over curated."""
     spec = run_spec(YELLOW, "daily_revenue_view", namespace)

@@ -6,9 +6,9 @@ from terrace.sources.tables import (
     append_table,
     create_view,
     materialize_sql,
+    publish_query,
     published_query,
     replace_table,
-    restore,
     scan_table,
     table_exists,
     versions,
@@ -19,9 +19,9 @@ __all__ = [
     "append_table",
     "create_view",
     "materialize_sql",
+    "publish_query",
     "published_query",
     "replace_table",
-    "restore",
     "scan_parquet",
     "scan_table",
     "table_exists",

@@ -4,7 +4,8 @@ A published name is a view over one version of its table, and every version is
 a table of its own that is never changed once written. Replacing a table writes
 a new version, lets the caller inspect it, and then points the view at it: one
 catalog change, no data file moves, and every reader gets the old or the new
-version whole. Earlier versions stay readable, so `restore` can bring one back.
+version whole. Earlier versions stay readable: publishing what `published_query`
+returned earlier brings that version back.
 
 Versions are ordinary tables named `<table>__v<time>_<random>`. The library
 never drops one that an earlier run left; `DROP TABLE` does, once nobody needs it.
@@ -108,14 +109,14 @@ def _new_version(name: TableName) -> TableName:
     return name.sibling(f"{VERSION_MARK}{now}_{uuid.uuid4().hex[:8]}")
 
 
-def _select(columns: Sequence[str], source: TableName) -> str:
+def select_columns(columns: Sequence[str], source: TableName) -> str:
     return f"SELECT {', '.join(map(quote_identifier, columns))} FROM {source.qualified}"
 
 
 def published_query(spark: SparkSession, name: TableName | str) -> str | None:
     """What a published name shows at present, as the query of its view; None if there is no such view.
 
-    The query names the version, so keeping it is enough to `restore` that version later.
+    The query names the version, so publishing it again later brings that version back.
     """
     name = as_table_name(name)
     if not table_exists(spark, name) or not _is_view(spark, name):
@@ -124,12 +125,13 @@ def published_query(spark: SparkSession, name: TableName | str) -> str | None:
     return described.where("col_name = 'View Text'").first()["data_type"]
 
 
-def _publish(spark: SparkSession, name: TableName, query: str) -> None:
+def publish_query(spark: SparkSession, name: TableName | str, query: str) -> None:
     """Let the name show `query` from now on, by one catalog change.
 
     A plain table of that name, as a stream or another tool leaves it, first
     becomes a version. Only this first time is the name missing for a moment.
     """
+    name = as_table_name(name)
     if table_exists(spark, name):
         if _is_view(spark, name):
             spark.sql(f"ALTER VIEW {name.qualified} AS {query}")
@@ -157,12 +159,7 @@ def versions(spark: SparkSession, name: TableName | str) -> list[TableName]:
     return [TableName(name.schema, table, name.catalog) for table in found]
 
 
-def restore(spark: SparkSession, name: TableName | str, query: str) -> None:
-    """Let the name show again what it showed when `published_query` returned `query`."""
-    _publish(spark, as_table_name(name), query)
-
-
-def _write_version(df: DataFrame, name: TableName, fmt: str, partition_by: Sequence[str]) -> tuple[TableName, int]:
+def write_version(df: DataFrame, name: TableName, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> tuple[TableName, int]:
     """Write `df` as a new version that nobody sees yet; return it and its rows, counted during the write."""
     version = _new_version(name)
     observation = Observation()
@@ -196,14 +193,14 @@ def replace_table(
     spark = df.sparkSession
     target = as_table_name(name)
     ensure_schema(spark, target)
-    version, rows = _write_version(df, target, fmt, partition_by)
+    version, rows = write_version(df, target, fmt, partition_by)
     if inspect is not None:
         try:
             inspect(version)
         except BaseException:
             drop_table(spark, version)
             raise
-    _publish(spark, target, _select(df.columns, version))
+    publish_query(spark, target, select_columns(df.columns, version))
     return rows
 
 
@@ -226,8 +223,8 @@ def append_table(df: DataFrame, name: TableName | str, *, fmt: str = "parquet")
         counted.write.format(fmt).mode("append").saveAsTable(target.qualified)
         return int(observation.get["rows"])
     layout = scan_table(spark, target).schema
-    part, rows = _write_version(df.to(layout), target, fmt, ())
-    _publish(spark, target, f"{shown} UNION ALL {_select(layout.names, part)}")
+    part, rows = write_version(df.to(layout), target, fmt)
+    publish_query(spark, target, f"{shown} UNION ALL {select_columns(layout.names, part)}")
     return rows
 
 
@@ -257,4 +254,4 @@ def create_view(spark: SparkSession, name: TableName | str, sql: str, sources: M
     """
     target = as_table_name(name)
     ensure_schema(spark, target)
-    _publish(spark, target, sql.format(**{k: as_table_name(v).qualified for k, v in sources.items()}))
+    publish_query(spark, target, sql.format(**{k: as_table_name(v).qualified for k, v in sources.items()}))

@@ -50,7 +50,7 @@ def namespace(prefix: str = "t") -> str:
     return f"{prefix}_{uuid.uuid4().hex[:8]}"
 
 
-def duckdb_rows(sql: str, folder: str, tables=("yellow_trips", "trip_feed_text", "lineitem", "green_trips")):
+def duckdb_rows(sql: str, folder: str, tables=("yellow_trips", "trip_feed_text", "lineitem", "green_trips", "trip_deliveries")):
     con = duckdb.connect()
     for t in tables:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")

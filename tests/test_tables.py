@@ -8,9 +8,9 @@ from terrace.sources.tables import (
     TableName,
     append_table,
     create_view,
+    publish_query,
     published_query,
     replace_table,
-    restore,
     scan_table,
     versions,
 )
@@ -73,14 +73,14 @@ def test_readers_always_get_a_whole_version(spark, monkeypatch):
     assert early.count() == 3
 
 
-def test_restore_brings_back_rows_and_columns(spark):
+def test_publishing_an_earlier_query_brings_back_rows_and_columns(spark):
     target = name()
     replace_table(spark.createDataFrame([(1, "a")], "id int, k string"), target)
     first = published_query(spark, target)
     replace_table(spark.range(4), target)
     second = published_query(spark, target)
     for query, columns, rows in ((first, ["id", "k"], 1), (second, ["id"], 4), (first, ["id", "k"], 1), (first, ["id", "k"], 1)):
-        restore(spark, target, query)
+        publish_query(spark, target, query)
         assert scan_table(spark, target).columns == columns
         assert scan_table(spark, target).count() == rows
 
