@@ -12,18 +12,19 @@ own, also one that repeats another.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.llm.frames import slices, stored
+from terrace.llm.text_parts import PartEncoder
 
 #: Tokens in a sequence.
 SEQUENCE = 2048
@@ -31,48 +32,37 @@ SEQUENCE = 2048
 END_TOKEN = 1
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 20_000
-#: Encoded words that a worker remembers.
-_REMEMBERED = 1_000_000
-
-_SPACE_AFTER_BLANK = re.compile(r"\s ")
+#: Bytes of text that are encoded together.
+SLICE = 8 << 20
 
 
 class Encoder:
-    """Encodes texts as little-endian 32-bit token ids, remembering the ids of words.
-
-    Byte-level vocabularies never join a space that follows other characters to
-    what stands before it, so a text can be encoded in parts cut there.
-    Special tokens in a text are ordinary text.
-    """
+    """Encodes texts as little-endian 32-bit token ids, as the tokenizer does without adding special tokens."""
 
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
-        self._after_space: dict[str, bytes] = {}
-
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        return [np.array(encoded.ids, "<u4").tobytes() for encoded in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cuts = [_cut_at_spaces(text) for text in texts]
-        if len(self._after_space) > _REMEMBERED:
-            self._after_space.clear()
-        known = self._after_space
-        new = list({part for cut in cuts for part in cut[1:] if part not in known})
-        known.update(zip(new, self._ids([" " + part for part in new]), strict=True))
-        starts = self._ids([cut[0] for cut in cuts])
-        return [b"".join([start, *[known[part] for part in cut[1:]]]) for start, cut in zip(starts, cuts, strict=True)]
-
-
-def _cut_at_spaces(text: str) -> list[str]:
-    """The text cut at every space that follows a character other than white space; those spaces are left out."""
-    if not _SPACE_AFTER_BLANK.search(text):
-        return text.split(" ")
-    first, *others = re.split(r"(?<=\S)(?= )", text)
-    return [first, *(part[1:] for part in others)]
+        # Every sign of a token's written form is one byte of text.
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        self._lengths = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.encode = PartEncoder(self._part_ids, uncut=special).encode
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of every part. Parts that begin with a space are encoded as one text, and their ids told apart by length."""
+        found = {part: self._ids(part).tobytes() for part in parts if not part.startswith(" ") or part.isspace() or len(parts) == 1}
+        others = [part for part in parts if part not in found]
+        ids = self._ids("".join(others))
+        ends = np.cumsum([len(part.encode()) for part in others], dtype=np.int64)
+        cuts = [0, *np.searchsorted(np.cumsum(self._lengths[ids]), ends, "right").tolist()]
+        held = ids.tobytes()
+        found.update((part, held[4 * start : 4 * end]) for part, start, end in zip(others, cuts, cuts[1:]))
+        return [found[part] for part in parts]
 
 
 @lru_cache(maxsize=1)
@@ -84,7 +74,7 @@ def pieces(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text: st
     """Tokenizes and cuts every document: (id, start, length, ids_crc32, doc_tokens, draw), and the token ids if asked for.
 
     `vocabulary` is the path of a tokenizer file; its content is sent to the
-    executors. `draw` is a random number that deals out the pieces.
+    executors. `draw` is a number that deals out the pieces evenly, also the copies of one text.
     """
     with open(vocabulary, encoding="utf-8") as file:
         held = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -96,16 +86,18 @@ def pieces(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text: st
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(held.value)
+        partition, pieces_before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 rows, found = [], []
-                for row, ids in enumerate(encoder.encode([text or "" for text in part.column("text").to_pylist()])):
+                for row, ids in enumerate(encoder.encode(part.column("text"))):
                     ids += end
                     for start in range(0, len(ids), 4 * SEQUENCE):
                         piece = ids[start : start + 4 * SEQUENCE]
                         rows.append(row)
-                        checksum = zlib.crc32(piece)
-                        found.append((start // 4, len(piece) // 4, checksum, len(ids) // 4, zlib.crc32(b"%d" % len(found), checksum), piece)[: len(fields)])
+                        draw = zlib.crc32(b"%d:%d" % (partition, pieces_before + len(found)))
+                        found.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, draw, piece)[: len(fields)])
+                pieces_before += len(found)
                 columns = [pa.array(values, pa.binary() if name == "ids" else pa.int64()) for (name, _), values in zip(fields, zip(*found, strict=True), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), *columns], [field.name for field in schema.fields])
 

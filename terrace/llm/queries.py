@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm import decontaminate, disclosure, exact_dedup, language, line_dedup, near_dedup, packing, passages, slots, warc
+from terrace.llm import byte_pairs, collocations, decontaminate, disclosure, exact_dedup, language, line_dedup, near_dedup, packing, passages, slots, warc
 from terrace.llm.frames import shared_folder
 
 #: Shards of the training corpus.
 SHARDS = 24
 #: Documents in which a line may occur before it goes.
 SHARED_LINE_DOCUMENTS = 10
+#: Phrases reported for each language.
+REPORTED_PHRASES = 2000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,3 +108,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words and more that occur in several documents, also with small changes."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Every document's number of byte-pair tokens, and digests of their ids and of the text decoded from them."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_pairs.encoding_report(_table(spark, data_dir, "documents"), ranks_file)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, by language."""
+    return collocations.top_collocations(collocations.collocations(_table(spark, data_dir, "documents")), REPORTED_PHRASES)

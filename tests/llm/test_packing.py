@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,10 +21,9 @@ def texts():
 
 def test_encoding_in_parts_equals_encoding_whole():
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     with open(VOCABULARY, encoding="utf-8") as file:
         encoder = Encoder(file.read())
-    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts())]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts()))]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts()]
 
 
@@ -43,7 +43,6 @@ def test_every_token_has_one_place(spark):
     packed = pack(pieces(spark.createDataFrame(rows, SCHEMA), VOCABULARY, with_ids=True), group_pieces=200)
     found = packed.collect()
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     expected = sorted(((doc_id, tuple(tokenizer.encode(text or "", add_special_tokens=False).ids + [1])) for doc_id, text, *_ in rows), key=repr)
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for row in found:
@@ -64,6 +63,18 @@ def test_every_token_has_one_place(spark):
     assert made == {number: b"".join(ids for *_, ids in parts) for number, parts in by_sequence.items()}
 
 
+def test_special_tokens_are_one_token_each():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        ids = Encoder(file.read()).encode(pa.array(["a  <|endoftext|> b", "a b"]))
+    assert [np.frombuffer(found, "<u4").tolist() for found in ids] == [[64, 220, 220, 50256, 275], [64, 275]]
+
+
+def test_copies_of_a_long_text_are_dealt_apart(spark):
+    rows = [(i, "word " * 20_000, None, None) for i in range(12)]
+    draws = [row.draw for row in pieces(spark.createDataFrame(rows, SCHEMA), VOCABULARY).collect()]
+    assert len(set(draws)) == len(draws)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_small_tables(spark, rows):
     assert pack(pieces(spark.createDataFrame(rows, SCHEMA), VOCABULARY)).count() == len(rows)
