@@ -15,8 +15,7 @@ same number (Latin-1).
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping
 
 import ahocorasick
 import numpy as np
@@ -33,15 +32,19 @@ from terrace.llm.text_parts import PartEncoder
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Bytes of text that are cut and encoded together.
-SLICE = 8 << 20
+SLICE = 4 << 20
 #: Words that a worker remembers, the longest among them, and pairs of neighbours that it remembers.
 _WORDS, _WORD_LENGTH, _PAIRS = 200_000, 40, 500_000
 
 
+def _ranks(lines: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file: a line for each, with its bytes in base64 and its rank, which is its id."""
     with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read().splitlines())}
+        return _ranks(file.read())
 
 
 class BytePairs:
@@ -152,26 +155,28 @@ class BytePairs:
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 
-@lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> BytePairs:
-    return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
-
-
-def _with_column(docs: DataFrame, source: str, target: str, ranks_file: str, convert) -> DataFrame:
-    """Adds the column `target`: what `convert(encoder, values)` gives for the values of `source`."""
+def _with_columns(df: DataFrame, source: str, ranks_file: str, steps: Mapping[str, Callable[[BytePairs, pa.Array], list[bytes]]]) -> DataFrame:
+    """Adds a column for each step, which converts the values of the column before it, beginning with `source`."""
+    taken = {name.lower() for name in df.columns} & {name.lower() for name in steps}
+    if taken:
+        raise ValueError(f"the table already has the columns {sorted(taken)}; name others for the result")
     with open(ranks_file, "rb") as file:
-        held = docs.sparkSession.sparkContext.broadcast(file.read())
-    names = docs.columns
+        held = df.sparkSession.sparkContext.broadcast(file.read())
+    names = df.columns
     place = names.index(source)
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(held.value)
+        encoder = BytePairs(_ranks(held.value))
         for batch in batches:
             batch = batch.rename_columns([str(number) for number in range(len(names))])
             for part in slices(batch, str(place), SLICE):
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(convert(encoder, part.column(place)), pa.binary())], [*names, target])
+                columns, values = list(part.columns), part.column(place)
+                for convert in steps.values():
+                    values = pa.array(convert(encoder, values), pa.binary())
+                    columns.append(values)
+                yield pa.RecordBatch.from_arrays(columns, [*names, *steps])
 
-    return docs.mapInArrow(added, T.StructType([*docs.schema.fields, T.StructField(target, T.BinaryType())]))
+    return df.mapInArrow(added, T.StructType([*df.schema.fields, *(T.StructField(name, T.BinaryType()) for name in steps)]))
 
 
 def with_ids(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -181,26 +186,19 @@ def with_ids(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "i
     columns stay as they are, whatever their names; a column that is already
     named like `ids` raises an error.
     """
-    _refuse_taken(docs, ids)
-    return _with_column(docs, text, ids, ranks_file, BytePairs.encode_all)
+    return _with_columns(docs, text, ranks_file, {ids: BytePairs.encode_all})
 
 
 def with_decoded(encoded: DataFrame, ranks_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Adds the bytes that every row's token ids stand for; NULL stands for none."""
-    _refuse_taken(encoded, decoded)
-    return _with_column(encoded, ids, decoded, ranks_file, BytePairs.decode_all)
-
-
-def _refuse_taken(df: DataFrame, name: str) -> None:
-    if name.lower() in map(str.lower, df.columns):
-        raise ValueError(f"the table already has a column {name!r}; name another one for the result")
+    return _with_columns(encoded, ids, ranks_file, {decoded: BytePairs.decode_all})
 
 
 def encoding_report(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text that decoding them gives back."""
-    encoded = with_ids(docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")), ranks_file).drop("text")
-    decoded = with_decoded(encoded, ranks_file)
-    return decoded.select(
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
+    there_and_back = {"ids": BytePairs.encode_all, "decoded": BytePairs.decode_all}
+    return _with_columns(texts, "text", ranks_file, there_and_back).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

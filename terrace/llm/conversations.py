@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrace.llm.frames import BLANKS
+from terrace.llm.frames import BLANKS, stored
 from terrace.llm.turn_alignment import align, best_path
 
 #: Turn numbers in a stretch, and turns in a run.
@@ -199,7 +199,7 @@ def text_digests(repaired: DataFrame) -> DataFrame:
 
 def repair_report(rows: DataFrame) -> DataFrame:
     """`repairs`, with the digest of every repaired conversation as `repaired_sha256`."""
-    found = repairs(rows)
+    found = stored(repairs(rows))
     digests = text_digests(repaired_turns(rows, found)).select(F.col("conv_id").alias("digested"), "sha256")
     joined = found.join(digests, F.col("conv_id").eqNullSafe(F.col("digested")), "left")
     return joined.select(*found.columns, F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))

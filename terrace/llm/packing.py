@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,9 @@ END_TOKEN = 1
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 20_000
 #: Bytes of text that are encoded together.
-SLICE = 8 << 20
+SLICE = 4 << 20
+#: Parts that are encoded as one text; a tokenizer needs much memory for each token while it works.
+_TOGETHER = 5_000
 
 
 class Encoder:
@@ -57,17 +58,16 @@ class Encoder:
         """The ids of every part. Parts that begin with a space are encoded as one text, and their ids told apart by length."""
         found = {part: self._ids(part).tobytes() for part in parts if not part.startswith(" ") or part.isspace() or len(parts) == 1}
         others = [part for part in parts if part not in found]
-        ids = self._ids("".join(others))
-        ends = np.cumsum([len(part.encode()) for part in others], dtype=np.int64)
-        cuts = [0, *np.searchsorted(np.cumsum(self._lengths[ids]), ends, "right").tolist()]
-        held = ids.tobytes()
-        found.update((part, held[4 * start : 4 * end]) for part, start, end in zip(others, cuts, cuts[1:]))
+        for first in range(0, len(others), _TOGETHER):
+            found.update(self._joined_ids(others[first : first + _TOGETHER]))
         return [found[part] for part in parts]
 
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> Encoder:
-    return Encoder(vocabulary)
+    def _joined_ids(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        ids = self._ids("".join(parts))
+        ends = np.cumsum([len(part.encode()) for part in parts], dtype=np.int64)
+        cuts = [0, *np.searchsorted(np.cumsum(self._lengths[ids]), ends, "right").tolist()]
+        held = ids.tobytes()
+        return ((part, held[4 * start : 4 * end]) for part, start, end in zip(parts, cuts, cuts[1:]))
 
 
 def pieces(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
@@ -85,7 +85,7 @@ def pieces(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text: st
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(held.value)
+        encoder = Encoder(held.value)
         partition, pieces_before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch, "text", SLICE):
