@@ -26,10 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.llm.frames import slices
-from terrace.llm.text_parts import PartEncoder
-
-#: Parts of a text that are encoded each on its own: contractions, words, numbers and other signs, each with the space before it, and white space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from terrace.llm.text_parts import SPLIT_PATTERN, PartEncoder
 
 #: Bytes of text that are cut and encoded together.
 SLICE = 4 << 20
@@ -61,7 +58,7 @@ class BytePairs:
         self._bytes = pa.array(self._tokens, pa.large_binary())
         self._beginnings: dict[int, int | None] = {}
         self._words: dict[str, bytes] = {}
-        self._parts = PartEncoder(lambda parts: list(map(self.encode, parts)))
+        self._parts = PartEncoder(lambda parts: list(map(self.encode, parts)), self.encode)
         self._compatible: dict[int, bool] = {}
 
     def merged(self, word: bytes) -> list[int]:

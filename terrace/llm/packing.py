@@ -11,19 +11,21 @@ own, also one that repeats another.
 
 from __future__ import annotations
 
-import os
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from terrace.llm.frames import slices, stored
-from terrace.llm.text_parts import PartEncoder
+from terrace.llm.text_parts import SPLIT_PATTERN, PartEncoder
 
 #: Tokens in a sequence.
 SEQUENCE = 2048
@@ -33,40 +35,59 @@ END_TOKEN = 1
 GROUP_PIECES = 20_000
 #: Bytes of text that are encoded together.
 SLICE = 4 << 20
-#: Parts that are encoded as one text; a tokenizer needs much memory for each token while it works.
-_TOGETHER = 5_000
+#: Parts that are encoded as one text, which bounds the memory for their tokens.
+_TOGETHER = 50_000
+
+
+def _byte_signs() -> dict[str, int]:
+    """The sign that stands for each byte in byte-level vocabularies: its own if it is visible, else one beyond 255."""
+    visible = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + number): byte for number, byte in enumerate(hidden)}
 
 
 class Encoder:
-    """Encodes texts as little-endian 32-bit token ids, as the tokenizer does without adding special tokens."""
+    """Encodes texts as little-endian 32-bit token ids, as `tokenizers` does without adding special tokens.
 
-    def __init__(self, vocabulary: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    Texts that hold a special token's string are left to that library. All others
+    are encoded by parts with `tiktoken`, which merges the same pairs in the same
+    order and is several times faster on words that it has not met.
+    """
 
+    def __init__(self, vocabulary: str) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        # Every sign of a token's written form is one byte of text.
-        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        self._lengths = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+        model = json.loads(vocabulary)["model"]
+        signs = _byte_signs()
+        as_bytes = lambda token: bytes(signs[sign] for sign in token)
+        merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+        tokens = list(dict.fromkeys([*signs, *merged]))
+        ranks = {as_bytes(token): rank for rank, token in enumerate(tokens)}
+        self._pairs = tiktoken.Encoding("parts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._numbers = np.array([model["vocab"][token] for token in tokens], "<u4")
+        self._lengths = np.array([len(token) for token in tokens])
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self.encode = PartEncoder(self._part_ids, uncut=special).encode
+        self._parts = PartEncoder(self._part_ids, self._whole_ids, special)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text; NULL has none."""
+        return self._parts.encode(texts)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _whole_ids(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _part_ids(self, parts: list[str]) -> list[bytes]:
-        """The ids of every part. Parts that begin with a space are encoded as one text, and their ids told apart by length."""
-        found = {part: self._ids(part).tobytes() for part in parts if not part.startswith(" ") or part.isspace() or len(parts) == 1}
-        others = [part for part in parts if part not in found]
-        for first in range(0, len(others), _TOGETHER):
-            found.update(self._joined_ids(others[first : first + _TOGETHER]))
-        return [found[part] for part in parts]
+        joined = [part for part in parts if part[:1] == " " and part[1:2] > " " and part[1].isprintable()]
+        found: dict[str, bytes] = {}
+        for first in range(0, len(joined), _TOGETHER):
+            found.update(self._joined_ids(joined[first : first + _TOGETHER]))
+        return [found[part] if part in found else self._numbers[self._pairs.encode_to_numpy(part)].tobytes() for part in parts]
 
     def _joined_ids(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
-        ids = self._ids("".join(parts))
+        """The ids of parts that begin with a space and a visible sign: encoded as one text, and told apart by their lengths."""
+        ranks = self._pairs.encode_to_numpy("".join(parts))
         ends = np.cumsum([len(part.encode()) for part in parts], dtype=np.int64)
-        cuts = [0, *np.searchsorted(np.cumsum(self._lengths[ids]), ends, "right").tolist()]
-        held = ids.tobytes()
+        cuts = [0, *np.searchsorted(np.cumsum(self._lengths[ranks]), ends, "right").tolist()]
+        held = self._numbers[ranks].tobytes()
         return ((part, held[4 * start : 4 * end]) for part, start, end in zip(parts, cuts, cuts[1:]))
 
 

@@ -14,6 +14,9 @@ from functools import reduce
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: What byte-level vocabularies encode each on its own: contractions, words, numbers and other signs, each with the space before it, and white space.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 #: White space, and signs that some libraries take for it.
 _BLANK = "\\x00-\\x20\\x{7f}-\\x{a0}\\x{1680}\\x{180e}\\x{2000}-\\x{200f}\\x{2028}-\\x{202f}\\x{205f}\\x{2060}\\x{3000}\\x{feff}"
 #: Stands at the cuts. A text that holds it is not cut.
@@ -30,27 +33,35 @@ def _marked(texts: pa.Array) -> pa.Array:
 class PartEncoder:
     """Calls `encode_parts` for parts that it does not know yet; it remembers about `remembered` bytes of them.
 
-    Texts that hold one of the `uncut` strings are encoded whole.
+    Texts that hold one of the `uncut` strings are encoded whole by `encode_whole`.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], uncut: Sequence[str] = (), remembered: int = 96 << 20) -> None:
+    def __init__(
+        self,
+        encode_parts: Callable[[list[str]], list[bytes]],
+        encode_whole: Callable[[str], bytes],
+        uncut: Sequence[str] = (),
+        remembered: int = 96 << 20,
+    ) -> None:
         self._encode_parts = encode_parts
+        self._encode_whole = encode_whole
         self._uncut = [_MARK, *uncut]
         self._remembered = remembered
         self._held = 0
         self._known: dict[str, bytes] = {}
 
     def _ids(self, parts: list[str]) -> list[bytes]:
-        known = self._known
-        new = [part for part in parts if part not in known]
-        if new:
-            found = self._encode_parts(new)
-            self._held += sum(map(len, new)) + sum(map(len, found)) + 150 * len(new)
-            known.update(zip(new, found, strict=True))
-        ids = [known[part] for part in parts]
-        if self._held > self._remembered:
-            known.clear()
-            self._held = 0
+        ids = list(map(self._known.get, parts))
+        places = [place for place, found in enumerate(ids) if found is None]
+        if places:
+            new = [parts[place] for place in places]
+            encoded = self._encode_parts(new)
+            for place, found in zip(places, encoded, strict=True):
+                ids[place] = found
+            self._held += sum(map(len, new)) + sum(map(len, encoded)) + 150 * len(new)
+            if self._held > self._remembered:
+                self._known, self._held = {}, 0
+            self._known.update(zip(new, encoded, strict=True))
         return ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -60,12 +71,12 @@ class PartEncoder:
         cut = pc.if_else(whole, "", texts) if pc.any(whole).as_py() else texts
         lists = pc.split_pattern(_marked(cut), _MARK)
         parts = lists.flatten().dictionary_encode()
-        ids = pa.array(self._ids(parts.dictionary.to_pylist()), pa.large_binary()).take(parts.indices)
+        ids = pa.array(self._ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(parts.indices)
         _, offsets, data = ids.buffers()
         bounds = memoryview(offsets).cast("q")
         held = memoryview(data or b"")
         ends = [bounds[end] for end in lists.offsets.to_pylist()]
         found = [bytes(held[start:end]) for start, end in zip(ends, ends[1:])]
         for row in pc.indices_nonzero(whole).to_pylist():
-            found[row] = self._encode_parts([texts[row].as_py()])[0]
+            found[row] = self._encode_whole(texts[row].as_py())
         return found

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from terrace.llm.byte_pairs import SPLIT_PATTERN, BytePairs, encoding_report, read_ranks, with_decoded, with_ids
+from terrace.llm.byte_pairs import BytePairs, encoding_report, read_ranks, with_decoded, with_ids
+from terrace.llm.text_parts import SPLIT_PATTERN
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 PARTS = ["word", " ", "  ", "\n", "\t", "it's", " '", "s", "Ärger", "12", "½", "\x1c", "\x00", "　", "\xa0", "日本", " the", ".", "<|endoftext|>", "\r\n", "\x85"]
@@ -58,6 +59,6 @@ def test_other_columns_stay(spark):
     encoded = with_ids(docs, RANKS)
     assert encoded.columns == ["decoded", "text", "0", "ids"]
     assert {(row["decoded"], bytes(row["back"])) for row in with_decoded(encoded, RANKS, decoded="back").collect()} == {("x", b"a text"), (None, b"")}
-    with pytest.raises(ValueError, match="already has a column"):
+    with pytest.raises(ValueError, match="already has the columns"):
         with_decoded(encoded, RANKS)
     assert encoding_report(docs.select("text", docs["0"].alias("doc_id")).where("false"), RANKS).count() == 0
