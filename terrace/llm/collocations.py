@@ -5,6 +5,10 @@ words where its piece of text ends. Only these longest windows are counted in th
 text. The number of every shorter phrase is the sum over the windows that begin
 with it, which ROLLUP gives; so no phrase length needs a pass of its own.
 
+Nearly all windows are too rare to be phrases. They are counted beside the others
+that begin alike, and from then on take part only with their first words, so that
+ROLLUP gets few rows.
+
 A phrase's score compares it with its two parts at the weakest cut: with the
 phrase's count a and the parts' counts l and r, it is a * a / (l * r) in
 millionths, rounded down. Counts are exact decimals, so products may pass 64 bits.
@@ -12,47 +16,78 @@ millionths, rounded down. Counts are exact decimals, so products may pass 64 bit
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.llm.frames import stored, whole_text
+from terrace.llm.frames import slices, stored
 
 #: Words in the longest phrases, and occurrences that a phrase needs.
 LONGEST, OCCURRENCES = 3, 10
 #: A phrase goes if a longer one around it has at least this share of its occurrences, in hundredths.
 COVERED = 50
-
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def _words(longest: int) -> list[str]:
-    return [f"word{number}" for number in range(1, longest + 1)]
+#: Bytes of text whose windows are counted together before they are shuffled.
+SLICE = 8 << 20
+
+#: Ends a piece of text. No word holds this sign.
+_END, _NOTHING, _SPACE = (pa.scalar(word, pa.large_string()) for word in (".", "", " "))
+
+
+def _counted_windows(langs: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
+    """The windows of some texts and their number: (lang, head, last, count), with all words but the last in `head`."""
+    texts = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
+    texts = pc.replace_substring(pc.replace_substring_regex(texts, r"[.,;:!?\x0A-\x0D]+", " . "), "\t", " ")
+    lists = pc.split_pattern(pc.binary_join_element_wise(texts, _END, _SPACE), " ")
+    words = lists.flatten().dictionary_encode()
+    held, codes = words.dictionary, words.indices.to_numpy()
+    end, nothing = (pc.index(held, word).as_py() for word in (_END, _NOTHING))
+    row = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+    if nothing >= 0:
+        row, codes = row[codes != nothing], codes[codes != nothing]
+    leading = [np.append(codes, np.full(longest, end, codes.dtype))[shift : len(codes) + shift] for shift in range(longest)]
+    for shift in range(1, longest):
+        leading[shift] = np.where(leading[shift - 1] == end, end, leading[shift])
+    inside = codes != end
+    names = [f"word{number}" for number in range(longest)]
+    table = pa.table([langs.take(pa.array(row[inside])), *(column[inside] for column in leading)], ["lang", *names])
+    counted = table.group_by(["lang", *names], use_threads=False).aggregate([([], "count_all")])
+    shown = pc.if_else(pc.equal(held, _END), _NOTHING, held)
+    *first, last = (shown.take(counted.column(name)) for name in names)
+    head = pc.binary_join_element_wise(*first, _SPACE) if len(first) > 1 else first[0]
+    return pa.table([counted.column("lang"), head, last, counted.column("count_all")], ["lang", "head", "last", "count"])
 
 
 def windows(docs: DataFrame, longest: int = LONGEST, group: str = "lang", text: str = "text", no_group: str = "und") -> DataFrame:
-    """One row for each word of every text: the word and those after it in its piece, as word1, word2, ...
+    """The windows that the words of all texts lead: (lang, head, last, count), with the same window in several rows.
 
     Signs that end a clause, and line ends, end a piece. A NULL group counts as
     `no_group`, and a NULL text has no words.
     """
-    pieces = F.split(F.translate(whole_text(text), _UPPER, _LOWER), r"[.,;:!?\x0A-\x0D]")
-    words = F.filter(F.split("piece", r"[\x20\x09]+"), lambda word: word != "")
-    following = [F.slice("words", number, F.size("words")).alias(name) for number, name in enumerate(_words(longest), 1)]
-    split = docs.select(F.coalesce(F.col(group), F.lit(no_group)).alias("lang"), F.explode(pieces).alias("piece"))
-    leading = split.select("lang", words.alias("words")).where(F.size("words") > 0).select("lang", F.inline(F.arrays_zip(*following)))
-    return leading.select("lang", *(F.coalesce(name, F.lit("")).alias(name) for name in _words(longest)))
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                table = _counted_windows(part.column("lang"), part.column("text"), longest)
+                yield from table.cast(pa.schema([("lang", pa.string()), ("head", pa.string()), ("last", pa.string()), ("count", pa.int64())])).to_batches(50_000)
 
-def phrase_counts(leading: DataFrame, longest: int = LONGEST, occurrences: int = OCCURRENCES) -> DataFrame:
-    """All phrases of up to `longest` words with enough occurrences: (lang, words, count); the empty phrase counts all words.
+    texts = docs.select(F.coalesce(F.col(group), F.lit(no_group)).alias("lang"), F.col(text).alias("text"))
+    return texts.mapInArrow(counted, "lang string, head string, last string, count long")
 
-    A window too rare to be a phrase itself is counted with the others that
-    begin alike, so the second grouping moves few rows for each shorter phrase.
-    """
-    names = _words(longest)
-    counted = leading.groupBy("lang", *names).agg(F.count("*").alias("count"))
-    *first, last = names
-    merged = counted.withColumn(last, F.when(F.col("count") >= occurrences, F.col(last)).otherwise(F.lit("")))
+
+def phrase_counts(leading: DataFrame, longest: int = LONGEST, occurrences: int = OCCURRENCES) -> DataFrame:
+    """All phrases of up to `longest` words with enough occurrences: (lang, words, count); the empty phrase counts all words."""
+    names = [f"word{number}" for number in range(longest)]
+    counted = leading.repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("count").alias("count"))
+    alike = F.sum("count").over(Window.partitionBy("lang", "head"))
+    first = F.split("head", " ")
+    kept = [F.get(first, F.lit(place)).alias(name) for place, name in enumerate(names[:-2])]
+    kept += [F.when(alike >= occurrences, F.get(first, F.lit(longest - 2))).otherwise(F.lit("")).alias(names[-2])] if longest > 2 else [F.col("head").alias(names[0])]
+    kept.append(F.when(F.col("count") >= occurrences, F.col("last")).otherwise(F.lit("")).alias(names[-1]))
+    merged = counted.select("lang", *kept, "count").groupBy("lang", *names).agg(F.sum("count").alias("count"))
     sums = merged.rollup("lang", *names).agg(F.sum("count").alias("count"), F.grouping_id().alias("level"))
     # Padded windows end in an empty word, and the sum over all languages has size -1.
     words = F.slice(F.array(*names), F.lit(1), F.lit(longest) - F.bit_count("level"))
