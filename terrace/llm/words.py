@@ -31,14 +31,33 @@ def _mixes() -> np.ndarray:
 _MIXES = _mixes()
 
 
+#: Bytes of text for which the powers are kept ready.
+_READY = 1 << 21
+
+
+def _raised(base: int, size: int) -> np.ndarray:
+    """The first `size` powers of a number modulo 2**64."""
+    powers = np.full(size, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers, out=powers)
+
+
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse modulo 2**64."""
-    powers = np.empty((2, size), np.uint64)
-    powers[:, 0] = 1
-    powers[0, 1:], powers[1, 1:] = _MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64)
-    np.multiply.accumulate(powers, axis=1, out=powers)
-    return powers[0], powers[1]
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the multiplier and of its inverse."""
+    return _raised(_MULTIPLIER, _READY), _raised(pow(_MULTIPLIER, -1, 1 << 64), _READY)
+
+
+def _word_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each word the sum of its bytes' numbers, each times the power of its place in the word."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    if len(values) <= _READY:
+        powers, inverses = _powers()
+        return np.add.reduceat(values * powers[: len(values)], starts) * inverses[starts]
+    # Tables for a very long text would stay in memory, so its bytes are counted from the start of their word.
+    places = np.arange(len(values)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(values)]])))
+    return np.add.reduceat(values * _raised(_MULTIPLIER, int(places.max()) + 1)[places], starts)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -84,6 +103,4 @@ def words_of(texts: pa.Array) -> Words:
     text_starts = bounds[:-1][bounds[:-1] < size]
     first[text_starts] = inside[text_starts]
     starts = np.flatnonzero(first)
-    powers, inverses = _powers(1 << max(21, (size - 1).bit_length()))
-    sums = np.add.reduceat(values * powers[:size], starts) if len(starts) else np.empty(0, np.uint64)
-    return Words(mixed(sums * inverses[starts]), np.searchsorted(starts, bounds))
+    return Words(mixed(_word_sums(values, starts)), np.searchsorted(starts, bounds))
