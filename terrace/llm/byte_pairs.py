@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrace.llm.frames import slices
+from terrace.llm.frames import map_arrow, slices
 from terrace.llm.text_parts import SPLIT_PATTERN, PartEncoder
 
 #: Bytes of text that are cut and encoded together.
@@ -173,7 +173,7 @@ def _with_columns(df: DataFrame, source: str, ranks_file: str, steps: Mapping[st
                     columns.append(values)
                 yield pa.RecordBatch.from_arrays(columns, [*names, *steps])
 
-    return df.mapInArrow(added, T.StructType([*df.schema.fields, *(T.StructField(name, T.BinaryType()) for name in steps)]))
+    return map_arrow(df, added, T.StructType([*df.schema.fields, *(T.StructField(name, T.BinaryType()) for name in steps)]))
 
 
 def with_ids(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids") -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.llm.frames import slices, stored
+from terrace.llm.frames import map_arrow, slices, stored
 
 #: Words in the longest phrases, and occurrences that a phrase needs.
 LONGEST, OCCURRENCES = 3, 10
@@ -75,7 +75,7 @@ def windows(docs: DataFrame, longest: int = LONGEST, group: str = "lang", text:
                 yield from table.cast(pa.schema([("lang", pa.string()), ("head", pa.string()), ("last", pa.string()), ("count", pa.int64())])).to_batches(50_000)
 
     texts = docs.select(F.coalesce(F.col(group), F.lit(no_group)).alias("lang"), F.col(text).alias("text"))
-    return texts.mapInArrow(counted, "lang string, head string, last string, count long")
+    return map_arrow(texts, counted, "lang string, head string, last string, count long")
 
 
 def phrase_counts(leading: DataFrame, longest: int = LONGEST, occurrences: int = OCCURRENCES) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrace.llm.frames import BLANKS, stored
+from terrace.llm.frames import BLANKS, map_arrow, stored
 from terrace.llm.turn_alignment import align, best_path
 
 #: Turn numbers in a stretch, and turns in a run.
@@ -163,7 +163,7 @@ def repaired_turns(rows: DataFrame, found: DataFrame) -> DataFrame:
         next_edit()
         yield _batch(made, schema)
 
-    return in_order.mapInArrow(edited, schema)
+    return map_arrow(in_order, edited, schema)
 
 
 def _batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
@@ -194,7 +194,7 @@ def text_digests(repaired: DataFrame) -> DataFrame:
         if digest is not None:
             yield _batch([(conversation, digest.hexdigest())], schema)
 
-    return repaired.select("conv_id", "place", "role", "text").mapInArrow(digested, schema)
+    return map_arrow(repaired.select("conv_id", "place", "role", "text"), digested, schema)
 
 
 def repair_report(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.bit_filter import filter_of, with_maybe
-from terrace.llm.frames import free_name, slices, stored, whole_text
+from terrace.llm.frames import free_name, map_arrow, slices, stored, whole_text
 from terrace.llm.words import Words, words_of
 
 #: Consecutive words that count as contamination.
@@ -87,7 +87,7 @@ def _item_fingerprints(benchmark: DataFrame, item: str, text: str) -> DataFrame:
                 )
 
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item_id"), F.col(text).alias("text"))
-    return items.mapInArrow(take, "fingerprint long, item_id string, words long").distinct()
+    return map_arrow(items, take, "fingerprint long, item_id string, words long").distinct()
 
 
 def _bitmap(prints: DataFrame) -> np.ndarray:
@@ -129,7 +129,7 @@ def _scan(docs: DataFrame, prints: DataFrame) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(search, f"doc_id {kind}, digest string, n_words long, fingerprints array<bigint>, text string")
+    return map_arrow(docs, search, f"doc_id {kind}, digest string, n_words long, fingerprints array<bigint>, text string")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +164,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, id_column: str, text: str, it
     pairs = texts.select("digest", F.explode("fingerprints").alias("fingerprint")).join(prints, "fingerprint").select("digest", "item_id").distinct()
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item_id"), F.col(item_text).alias("text"))
     suspected = pairs.join(items, "item_id").groupBy("digest").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    compared = texts.select("digest", "text").join(suspected, "digest").mapInArrow(_compare, "digest string, n_hit long, items array<string>")
+    compared = map_arrow(texts.select("digest", "text").join(suspected, "digest"), _compare, "digest string, n_hit long, items array<string>")
     return scanned, stored(compared.where("n_hit > 0"))
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: The ASCII blanks: space and \t \n \v \f \r.
 BLANKS = " \t\n\x0b\f\r"
@@ -45,13 +46,31 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """`df.mapInArrow`, after which a worker gives free memory back.
+
+    Spark keeps its Python workers for later tasks, and Arrow keeps freed memory
+    in the worker, which would add up over the stages of a job.
+    """
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(mapped, schema)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of rows whose texts hold about `max_bytes`; a longer text is a run of its own."""
+    """Cuts a batch into runs of rows whose texts hold about `max_bytes`; a longer text is a run of its own.
+
+    Memory that working on a run has freed is given back before the next one.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start = held = 0
     for row, size in enumerate(sizes):
         if row > start and held + size > max_bytes:
             yield batch.slice(start, row - start)
+            pa.default_memory_pool().release_unused()
             start, held = row, 0
         held += size
     if batch.num_rows > start:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from terrace.llm.frames import free_name, slices
+from terrace.llm.frames import free_name, map_arrow, slices
 
 UNDETERMINED = "und"
 #: Labelled texts per language from which the model is fitted, and those of them that are landmarks.
@@ -123,7 +123,7 @@ def train(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
                             packed.append(np.packbits(presence(extract)).tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(langs, pa.string()), pa.array(packed, pa.binary())], ["id", "lang", "present"])
 
-    rows = sample.mapInArrow(extract, "id string, lang string, present binary").toArrow().sort_by([("lang", "ascending"), ("id", "descending")])
+    rows = map_arrow(sample, extract, "id string, lang string, present binary").toArrow().sort_by([("lang", "ascending"), ("id", "descending")])
     labels = rows.column("lang").to_pylist()
     if not labels:
         return LanguageModel([], np.zeros((PLACES, 0), np.float32))
@@ -146,7 +146,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", nam
                 new = [pa.array([name for name, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*columns, *added])
 
-    return docs.mapInArrow(predict, schema)
+    return map_arrow(docs, predict, schema)
 
 
 def in_a_language(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:

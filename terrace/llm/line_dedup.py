@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.llm.cuckoo import CuckooFilter, FilterFull, halves
-from terrace.llm.frames import free_name, slices, stored, whole_text
+from terrace.llm.frames import free_name, map_arrow, slices, stored, whole_text
 
 #: Keys for which one shard's filter is built.
 SHARD_KEYS = 500_000
@@ -54,7 +54,7 @@ def line_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                     [pa.array(list(found.keys()), pa.binary()), pa.array(list(found.values()), pa.int64())], ["line", "documents"]
                 )
 
-    counted = docs.select(text).mapInArrow(count, "line binary, documents long")
+    counted = map_arrow(docs.select(text), count, "line binary, documents long")
     return counted.groupBy("line").agg(F.sum("documents").alias("documents"))
 
 
@@ -159,7 +159,7 @@ def _without_lines(docs: DataFrame, text: str, dropped: Callable[[pa.RecordBatch
                     [*columns, pa.array(counts, pa.int64()), pa.array(drops, pa.int64())], [*names, *added]
                 )
 
-    return docs.mapInArrow(rewrite, schema)
+    return map_arrow(docs, rewrite, schema)
 
 
 def _by_filters(docs: DataFrame, text: str, counts: DataFrame, min_documents: int, shards: int) -> DataFrame:
@@ -173,7 +173,7 @@ def _by_filters(docs: DataFrame, text: str, counts: DataFrame, min_documents: in
             yield pa.RecordBatch.from_arrays([pa.array(_in_filters(filters, batch.column("line").to_pylist(), shards), pa.binary())], ["line"])
 
     rare = counts.where(F.col("documents") < min_documents).select("line")
-    mistaken = context.broadcast({bytes(row["line"]) for row in rare.mapInArrow(wrongly_held, "line binary").collect()})
+    mistaken = context.broadcast({bytes(row["line"]) for row in map_arrow(rare, wrongly_held, "line binary").collect()})
     filters: dict[int, CuckooFilter] = {}
 
     def dropped(batch: pa.RecordBatch) -> Callable[[int, bytes], bool]:
@@ -198,7 +198,7 @@ def _by_join(docs: DataFrame, text: str, counts: DataFrame, min_documents: int)
                 yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in found], pa.string()), pa.array([key for _, key in found], pa.binary())], [digest, "line"])
 
     frequent = counts.where(F.col("documents") >= min_documents).select("line")
-    found = keyed.select(digest, text).mapInArrow(split, f"{digest} string, line binary").join(frequent, "line", "left_semi")
+    found = map_arrow(keyed.select(digest, text), split, f"{digest} string, line binary").join(frequent, "line", "left_semi")
     marked = keyed.join(found.groupBy(digest).agg(F.collect_set("line").alias(lines)), digest, "left")
 
     def dropped(batch: pa.RecordBatch) -> Callable[[int, bytes], bool]:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.bit_filter import filter_of, with_maybe
-from terrace.llm.frames import free_name, slices, stored, whole_text
+from terrace.llm.frames import free_name, map_arrow, slices, stored, whole_text
 from terrace.llm.words import Words, mixed, words_of
 
 #: Words in a run, and the similarity from which texts are near-duplicates.
@@ -123,7 +123,7 @@ def _signed(texts: DataFrame, components: np.ndarray) -> DataFrame:
                 keys = _keys(signatures(words)[worded], components)
                 yield pa.RecordBatch.from_arrays([part.column("text_no").take(pa.array(np.repeat(worded, len(components)))), pa.array(keys.ravel())], ["text_no", "band"])
 
-    return texts.mapInArrow(sign, "text_no long, band long")
+    return map_arrow(texts, sign, "text_no long, band long")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +160,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts are near-duplicates."""
     compared = _chosen(texts, pairs.select(F.explode(F.array("text_no", "other")).alias("text_no")).distinct())
     others = compared.select(F.col("text_no").alias("other"), F.col("text").alias("other_text"))
-    return stored(pairs.join(compared, "text_no").join(others, "other").mapInArrow(_compare, "text_no long, other long"))
+    return stored(map_arrow(pairs.join(compared, "text_no").join(others, "other"), _compare, "text_no long, other long"))
 
 
 def _groups(texts: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from terrace.llm.frames import slices, stored
+from terrace.llm.frames import map_arrow, slices, stored
 from terrace.llm.text_parts import SPLIT_PATTERN, PartEncoder
 
 #: Tokens in a sequence.
@@ -33,8 +33,8 @@ SEQUENCE = 2048
 END_TOKEN = 1
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 20_000
-#: Bytes of text that are encoded together.
-SLICE = 4 << 20
+#: Bytes of text that are encoded together, and bytes of parts that are remembered.
+SLICE, REMEMBERED = 2 << 20, 32 << 20
 #: Parts that are encoded as one text, which bounds the memory for their tokens.
 _TOGETHER = 50_000
 
@@ -66,7 +66,7 @@ class Encoder:
         self._numbers = np.array([model["vocab"][token] for token in tokens], "<u4")
         self._lengths = np.array([len(token) for token in tokens])
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._parts = PartEncoder(self._part_ids, self._whole_ids, special)
+        self._parts = PartEncoder(self._part_ids, self._whole_ids, special, REMEMBERED)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text; NULL has none."""
@@ -122,7 +122,7 @@ def pieces(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text: st
                 columns = [pa.array(values, pa.binary() if name == "ids" else pa.int64()) for (name, _), values in zip(fields, zip(*found, strict=True), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), *columns], [field.name for field in schema.fields])
 
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")).mapInArrow(cut, schema)
+    return map_arrow(docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")), cut, schema)
 
 
 def first_fit(lengths: list[int], room: int = SEQUENCE) -> list[int]:
