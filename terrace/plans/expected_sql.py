@@ -2,7 +2,7 @@
 
 Each file is a single `SELECT` over the landed tables registered under their
 file names (`yellow_trips`, `yellow_trips_resent`, `green_trips`,
-`trip_feed_text`, `lineitem`, `trip_deliveries`). They are written for DuckDB,
+`trip_feed_text`, `trip_deliveries`, `lineitem`, `orders`, `customer`). They are written for DuckDB,
 and the tests run them to check the Spark jobs against an independent engine.
 """
 
@@ -26,6 +26,9 @@ EXPECTED_SQL_FILES = {
     "revenue_by_source_file": "daily_revenue_by_file.sql",
     "late_trip_delay_report": "late_trips_by_copy.sql",
     "daily_revenue_history": "daily_revenue_versions.sql",
+    "run_value_tests": "value_test_failures.sql",
+    "delivery_drift_report": "file_drift_by_column.sql",
+    "peak_trips_underway": "daily_trip_peaks.sql",
 }
 
 # Job name -> SQL stating every column of its result except the run's time stamp.
@@ -38,6 +41,7 @@ EXPECTED_SQL_WITHOUT_STAMP = {
     "refresh_lineitem_layers": "daily_lineitem_revenue.sql",
     "refresh_with_resent_file": "daily_revenue_both_deliveries.sql",
     "incremental_daily_revenue": "daily_revenue_both_deliveries.sql",
+    "rebuild_pickup_days": "daily_revenue_relabelled_week.sql",
     "load_trip_deliveries": "daily_revenue_of_latest_copies.sql",
     "withdraw_trip_file": "daily_revenue_without_largest_file.sql",
 }

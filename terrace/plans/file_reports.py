@@ -6,7 +6,7 @@ row, so a row that repeats very often costs no more than others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -123,3 +123,35 @@ def report_history(landed: DataFrame, spec: LayerSpec, file: str, delivered: str
     versions = shown.withColumn("before", before).where(~F.col("shown").eqNullSafe(F.col("before")))
     versions = versions.withColumn("valid_to", F.lead("moment").over(in_order)).where("shown.trip_count > 0")
     return versions.select(*keys, "shown.*", F.col("moment").alias("valid_from"), "valid_to")
+
+
+# --- drifted files -----------------------------------------------------------------------
+
+
+def delivery_drift(landed: DataFrame, file: str, delivered: str, compared: Mapping[str, Column], days: int = 7) -> DataFrame:
+    """Per copy and compared column, how far its mix of values is from that of the days before.
+
+    `compared` gives each column's values by name. The earlier rows are those of all
+    copies that landed up to `days` days before the copy, not at the same moment.
+    `drift` is half the sum of the differences between a value's shares on both
+    sides: 0 for equal mixes, 1 if no value is shared, NULL without earlier rows.
+
+    Rows are counted per copy and value in one pass; from then on the work depends
+    on the number of different values only. Values that the copy lacks need no rows:
+    their shares are what the others leave of the whole.
+    """
+    named = [F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value")) for name, value in compared.items()]
+    values = landed.select(file, delivered, F.inline(F.array(*named)))
+    counts = values.groupBy(file, delivered, "column_name", "value").agg(F.count("*").alias("rows"))
+    # Moments are wall-clock times; between two of them lie the same microseconds in every time zone.
+    moment = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), _column(delivered))
+    counts = counts.withColumn("moment", moment)
+    before = lambda *keys: Window.partitionBy(*keys).orderBy("moment").rangeBetween(-days * 86_400_000_000, -1)
+    counts = counts.withColumn("earlier", F.coalesce(F.sum("rows").over(before("column_name", "value")), F.lit(0)))
+
+    copies = counts.groupBy(file, delivered, "moment", "column_name").agg(F.sum("rows").alias("row_count"))
+    copies = copies.withColumn("earlier_rows", F.coalesce(F.sum("row_count").over(before("column_name")), F.lit(0)))
+    keys = [file, delivered, "column_name"]
+    share, earlier_share = F.col("rows") / F.col("row_count"), F.try_divide("earlier", "earlier_rows")
+    drift = (F.sum(F.abs(share - earlier_share)) + 1 - F.sum(earlier_share)) / 2
+    return counts.drop("moment").join(copies.drop("moment"), keys).groupBy(*keys, "row_count", "earlier_rows").agg(drift.alias("drift"))

@@ -2,30 +2,32 @@
 
 The new delivery lands in its own raw table; its base and curated rows are
 appended to the shared base and curated tables; the report rows of every
-affected day are recomputed from all curated rows of those days and swapped
-into the report, while rows of other days are carried over unchanged (time
-stamps included).
+affected day are recomputed from all curated rows of those days and take the place
+of that day's rows, while rows of other days are left as they are (time stamps
+included).
 
 Every file is judged by itself: its rows are appended where a table has none
 of them, and skipped where it has the same ones, so growing delivery folders
 and reruns of a stopped update neither lose nor double rows. A file whose
 content changed under the same path is refused with `DeliveryChanged`.
 
-The delivery's files and the affected days are applied as semi-joins, which
-adaptive execution broadcasts only when their measured size allows.
+The delivery's files are applied as a semi-join, which adaptive execution
+broadcasts only when its measured size allows. With curated laid out by day, only
+the partitions of the affected days are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.operators.quality import CheckSuite
-from terrace.plans.layers import base_frame, build_checked, curated_frame, model_frame, raw_frame
+from terrace.operators.quality import CheckSuite, raise_on_failures, run_checks
+from terrace.plans.layers import base_frame, curated_frame, model_frame, raw_frame
 from terrace.plans.spec import STAMPS, LayerSpec
-from terrace.sources.tables import TableName, append_table, create_view, replace_table, scan_table, table_exists
+from terrace.sources.tables import TableName, append_table, create_view, quote_identifier, replace_table, replace_where, scan_table, table_exists
 
 
 class DeliveryChanged(ValueError):
@@ -45,7 +47,7 @@ def _by_file(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("_source_file").agg(total.alias(name))
 
 
-def _append_new_files(spark: SparkSession, rows: DataFrame, target: TableName, fmt: str) -> None:
+def _append_new_files(spark: SparkSession, rows: DataFrame, target: TableName, fmt: str, partition_by: Sequence[str] = ()) -> None:
     """Append the rows of files that the target has no rows of; raise if it has other rows of a file."""
     if table_exists(spark, target):
         held = _by_file(key_filter(rows, "_source_file")(scan_table(spark, target)), "held")
@@ -54,7 +56,7 @@ def _append_new_files(spark: SparkSession, rows: DataFrame, target: TableName, f
         if changed:
             raise DeliveryChanged(f"{target.qualified} has other rows of: {', '.join(changed)}")
         rows = key_filter(compared.where("held is null"), "_source_file")(rows)
-    append_table(rows, target, fmt=fmt)
+    append_table(rows, target, fmt=fmt, partition_by=partition_by)
 
 
 def append_delivery(spark: SparkSession, spec: LayerSpec, delivery_raw: TableName) -> Callable[[DataFrame], DataFrame]:
@@ -67,25 +69,25 @@ def append_delivery(spark: SparkSession, spec: LayerSpec, delivery_raw: TableNam
     of_delivery = key_filter(raw, "_source_file")
     _append_new_files(spark, base_frame(raw, spec), spec.names.base, spec.table_format)
     new_base = of_delivery(scan_table(spark, spec.names.base))
-    _append_new_files(spark, curated_frame(new_base, spec), spec.names.curated, spec.table_format)
+    _append_new_files(spark, curated_frame(new_base, spec), spec.names.curated, spec.table_format, spec.curated_partitions)
     return of_delivery
 
 
-def replace_report_days(spark: SparkSession, spec: LayerSpec, of_days: Callable[[DataFrame], DataFrame]) -> tuple[list, int]:
-    """Recompute the report for the days `of_days` selects and publish it with the other days unchanged."""
-    curated_days = of_days(scan_table(spark, spec.names.curated))
-    recomputed = model_frame(curated_days, spec)
-    enriched = scan_table(spark, spec.names.enriched)
-    kept = enriched.join(of_days(enriched).select(spec.report_keys[0]).distinct(), spec.report_keys[0], "left_anti")
-    combined = kept.unionByName(recomputed)
-    return build_checked(
-        spark,
-        combined,
-        spec.names.enriched,
-        spec.model_checks,
-        source_suites=[CheckSuite("curated", curated_days, spec.source_checks)],
-        fmt=spec.table_format,
-    )
+def replace_report_days(spark: SparkSession, spec: LayerSpec, condition: str) -> int:
+    """Compute the report anew for the days that a SQL condition selects, test it, and put it in the place of their rows."""
+    curated_days = scan_table(spark, spec.names.curated).where(condition)
+    raise_on_failures(run_checks([CheckSuite("curated", curated_days, spec.source_checks)]))
+
+    def inspect(version: TableName) -> None:
+        raise_on_failures(run_checks([CheckSuite("enriched", scan_table(spark, version), spec.model_checks)]))
+
+    return replace_where(model_frame(curated_days, spec), spec.names.enriched, condition, fmt=spec.table_format, inspect=inspect)
+
+
+def of_days(column: str, days: Iterable[date]) -> str:
+    """A SQL condition for the rows of some days. Files and partitions of other days are skipped."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return f"{quote_identifier(column)} IN ({listed})" if listed else "FALSE"
 
 
 def incremental_update(
@@ -93,13 +95,33 @@ def incremental_update(
     paths: str | Sequence[str],
     spec: LayerSpec,
     delivery_raw: TableName,
-) -> tuple[list, int]:
-    """Land a late delivery and replace the report days it touches; returns the check report and rows."""
+) -> int:
+    """Land a late delivery and replace the report days it touches; returns the report rows written.
+
+    The days are collected: there are never more than the calendar has.
+    """
     replace_table(raw_frame(spark, paths, spec), delivery_raw, fmt=spec.table_format)
     of_delivery = append_delivery(spark, spec, delivery_raw)
     day = spec.report_keys[0]
-    of_days = key_filter(of_delivery(scan_table(spark, spec.names.curated)), day)
-    return replace_report_days(spark, spec, of_days)
+    touched = of_delivery(scan_table(spark, spec.names.curated)).select(day).distinct().collect()
+    return replace_report_days(spark, spec, of_days(day, sorted(row[0] for row in touched)))
+
+
+def rebuild_days(spark: SparkSession, spec: LayerSpec, first: date, last: date) -> int:
+    """Build curated and the report anew from base for the days from `first` to `last`; returns the report rows written.
+
+    All other days keep their rows in both tables, so a rule that changed in
+    `spec` holds from the chosen days on only. Stopped and repeated, it ends the same.
+    """
+    day = spec.report_keys[0]
+    condition = f"{quote_identifier(day)} BETWEEN DATE '{first.isoformat()}' AND DATE '{last.isoformat()}'"
+    curated = curated_frame(scan_table(spark, spec.names.base).where(condition), spec)
+
+    def inspect(version: TableName) -> None:
+        raise_on_failures(run_checks([CheckSuite("curated", scan_table(spark, version), spec.source_checks)]))
+
+    replace_where(curated, spec.names.curated, condition, fmt=spec.table_format, partition_by=spec.curated_partitions, inspect=inspect)
+    return replace_report_days(spark, spec, condition)
 
 
 def publish_report_view(spark: SparkSession, spec: LayerSpec) -> None:
@@ -107,4 +129,4 @@ def publish_report_view(spark: SparkSession, spec: LayerSpec) -> None:
     create_view(spark, spec.names.enriched, spec.model_sql, {"curated": spec.names.curated})
 
 
-__all__ = ["DeliveryChanged", "append_delivery", "incremental_update", "key_filter", "publish_report_view", "replace_report_days"]
+__all__ = ["DeliveryChanged", "append_delivery", "incremental_update", "key_filter", "of_days", "publish_report_view", "rebuild_days", "replace_report_days"]

@@ -14,19 +14,25 @@ a fresh one, so runs in one session never overwrite each other's tables.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date, datetime
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.operators import value_tests
 from terrace.operators.compare import bag_fingerprint, keyed_mismatches
 from terrace.operators.quality import ChecksFailed, not_null_report
 from terrace.operators.summarize import Measure, order_report
+from terrace.operators.underway import daily_peaks
 from terrace.plans import feed
 from terrace.plans.deliveries import delivery_overlap, merged_deliveries
 from terrace.plans.file_loads import FileLayers, load_files, withdraw_file
-from terrace.plans.file_reports import arrival_delays, file_differences, report_history
-from terrace.plans.incremental import incremental_update, publish_report_view
+from terrace.plans.file_reports import arrival_delays, delivery_drift, file_differences, report_history
+from terrace.plans.incremental import incremental_update, publish_report_view, rebuild_days
+from terrace.plans.kept_loads import keep_load, read_load, restore_load
 from terrace.plans.layers import (
     build_base,
     build_checked,
@@ -44,7 +50,7 @@ from terrace.plans.layers import (
 from terrace.plans.lineitem import LINEITEM
 from terrace.plans.reconcile import dropped_by_rule
 from terrace.plans.spec import LAYERS, STAMPS, LayerSpec
-from terrace.plans.trips import GREEN, YELLOW
+from terrace.plans.trips import GREEN, YELLOW, YELLOW_BY_DAY
 from terrace.sources.files import scan_parquet
 from terrace.sources.tables import TableName, replace_table, scan_table
 
@@ -340,12 +346,40 @@ def refresh_with_resent_file(spark: SparkSession, data_dir: str, namespace: str
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The report after a late delivery replaced only the pickup days it touches."""
-    spec = run_spec(YELLOW, "incremental_daily_revenue", namespace)
+    spec = run_spec(YELLOW_BY_DAY, "incremental_daily_revenue", namespace)
     refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
     incremental_update(spark, landed(data_dir, RESENT_FILE), spec, resent_raw_name(spec))
     return scan_table(spark, spec.names.enriched)
 
 
+def rebuild_pickup_days(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 1, 8),
+    last: date = date(2024, 1, 14),
+    labels: Mapping[int, str] = MappingProxyType({0: "flex_fare"}),
+    namespace: str | None = None,
+) -> DataFrame:
+    """The daily revenue table after payment codes got new `labels`, which hold for the pickup days from `first` to `last` only."""
+    spec = run_spec(YELLOW_BY_DAY, "rebuild_pickup_days", namespace)
+    refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
+    relabelled = replace(spec.labels, labels=tuple((dict(spec.labels.labels) | dict(labels)).items()))
+    rebuild_days(spark, replace(spec, labels=relabelled), first, last)
+    return scan_table(spark, spec.names.enriched)
+
+
+def restore_previous_load(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Daily revenue in three versions: of the yellow file, of the resent file that replaced it by mistake, and after the first was restored."""
+    spec = run_spec(YELLOW, "restore_previous_load", namespace)
+    for file_name in (YELLOW_FILE, RESENT_FILE):
+        refresh_all(spark, landed(data_dir, file_name), spec)
+        keep_load(spark, spec)
+    restore_load(spark, spec, 1)
+    reports = [read_load(spark, spec, 1, "enriched"), read_load(spark, spec, 2, "enriched"), scan_table(spark, spec.names.enriched)]
+    versions = [report.select(F.lit(number).alias("version"), "*") for number, report in enumerate(reports, 1)]
+    return versions[0].unionByName(versions[1]).unionByName(versions[2])
+
+
 def delivered_layers(job: str, namespace: str | None = None) -> FileLayers:
     """The yellow layers as fed by daily files that may be delivered again."""
     return FileLayers(run_spec(YELLOW, job, namespace), "file_id", "delivered_at")
@@ -408,6 +442,40 @@ def audit_loaded_files(spark: SparkSession, data_dir: str, raw_table: TableName)
     return found.withColumnRenamed("loaded_rows", "raw_rows").withColumn("matches", matches)
 
 
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed copy of a daily file and column: how far its mix of values is from that of the week before."""
+    copies = scan_parquet(spark, landed(data_dir, DELIVERIES_FILE))
+    names = ("VendorID", "passenger_count", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type")
+    compared = {"pickup_hour": F.hour("tpep_pickup_datetime")} | {name: F.col(name) for name in names}
+    return delivery_drift(copies, "file_id", "delivered_at", compared)
+
+
+def peak_trips_underway(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Per calendar day the most curated yellow trips underway at one moment, and when that was."""
+    spec = run_spec(YELLOW, "peak_trips_underway", namespace)
+    refresh_all(spark, landed(data_dir, YELLOW_FILE), spec, stop_after="curated")
+    peaks = daily_peaks(scan_table(spark, spec.names.curated), "pickup_at", "dropoff_at")
+    return peaks.withColumnRenamed("peak", "peak_trips")
+
+
+def run_value_tests(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Tests of keys, codes and links on the trip tables and the order tables; failing rows are kept as tables."""
+    spec = run_spec(YELLOW, "run_value_tests", namespace)
+    refresh_all(spark, landed(data_dir, YELLOW_FILE), spec)
+    raw, enriched = scan_table(spark, spec.names.raw), scan_table(spark, spec.names.enriched)
+    lineitem, orders, customer = (scan_parquet(spark, landed(data_dir, f"{name}.parquet")) for name in ("lineitem", "orders", "customer"))
+    tests = [
+        value_tests.unique("enriched", enriched, "pickup_date", "payment_type_name"),
+        value_tests.unique("lineitem", lineitem, "l_orderkey", "l_linenumber"),
+        value_tests.accepted_values("raw", raw, "payment_type", range(7)),
+        value_tests.accepted_values("raw", raw, "store_and_fwd_flag", ("Y", "N")),
+        value_tests.accepted_values("orders", orders, "o_orderstatus", ("F", "O", "P")),
+        value_tests.relationships("lineitem", lineitem, "l_orderkey", orders, "o_orderkey"),
+        value_tests.relationships("orders", orders, "o_custkey", customer, "c_custkey"),
+    ]
+    return value_tests.run_value_tests(spark, tests, f"{spec.names.enriched.schema}_failures")
+
+
 def daily_revenue_view(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """One read of the report published as a stored view over curated."""
     spec = run_spec(YELLOW, "daily_revenue_view", namespace)

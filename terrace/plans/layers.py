@@ -103,7 +103,8 @@ def curated_frame(base: DataFrame, spec: LayerSpec) -> DataFrame:
 
 
 def build_curated(spark: SparkSession, spec: LayerSpec) -> int:
-    return replace_table(curated_frame(scan_table(spark, spec.names.base), spec), spec.names.curated, fmt=spec.table_format)
+    curated = curated_frame(scan_table(spark, spec.names.base), spec)
+    return replace_table(curated, spec.names.curated, fmt=spec.table_format, partition_by=spec.curated_partitions)
 
 
 # --- enriched ----------------------------------------------------------------------------

@@ -71,6 +71,8 @@ class LayerSpec:
     * `model_sql` is the enriched model as a `SELECT` over `{curated}`;
       `report_keys` and `measures` give the same report through the DataFrame API.
     * `source_checks` are not-null tests on curated, `model_checks` on enriched.
+    * `curated_partitions` lays the files of curated out by these columns, so
+      that days can be read and replaced one by one; its columns keep their order.
     """
 
     source_system: str
@@ -86,6 +88,7 @@ class LayerSpec:
     base_added: tuple[DayOf, ...] = ()
     labels: CodeLabels | None = None
     lineage: tuple[str, ...] = LINEAGE
+    curated_partitions: tuple[str, ...] = ()
     source_format: str = "parquet"
     table_format: str = "parquet"
 

@@ -120,6 +120,9 @@ YELLOW = LayerSpec(
     model_checks=("pickup_date", "payment_type_name", "trip_count", "total_revenue"),
 )
 
+#: The same layers with curated laid out by day, for jobs that read or replace single days.
+YELLOW_BY_DAY = replace(YELLOW, curated_partitions=("pickup_date",))
+
 GREEN = replace(YELLOW, names=GREEN_NAMES, base_fields=GREEN_FIELDS)
 
 

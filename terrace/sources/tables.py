@@ -141,13 +141,14 @@ def publish_query(spark: SparkSession, name: TableName | str, query: str) -> Non
     spark.sql(f"CREATE VIEW {name.qualified} AS {query}")
 
 
-def _set_aside(spark: SparkSession, name: TableName) -> None:
-    """Make a plain table a version. The partitions of a renamed table still name its old folder, so they are synced."""
+def _set_aside(spark: SparkSession, name: TableName) -> TableName:
+    """Make a plain table a version, and return it. The partitions of a renamed table still name its old folder, so they are synced."""
     version = _new_version(name)
     spark.sql(f"ALTER TABLE {name.qualified} RENAME TO {version.qualified}")
     described = spark.sql(f"DESCRIBE TABLE {version.qualified}")
     if not described.where("col_name = '# Partition Information'").isEmpty():
         spark.sql(f"MSCK REPAIR TABLE {version.qualified} SYNC PARTITIONS")
+    return version
 
 
 def versions(spark: SparkSession, name: TableName | str) -> list[TableName]:
@@ -160,10 +161,17 @@ def versions(spark: SparkSession, name: TableName | str) -> list[TableName]:
 
 
 def write_version(df: DataFrame, name: TableName, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> tuple[TableName, int]:
-    """Write `df` as a new version that nobody sees yet; return it and its rows, counted during the write."""
+    """Write `df` as a new version that nobody sees yet; return it and its rows, counted during the write.
+
+    Rows are shuffled so that a partition has few files. Spark deals large
+    partitions out to several tasks.
+    """
     version = _new_version(name)
     observation = Observation()
-    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("errorifexists")
+    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        counted = counted.hint("rebalance", *partition_by)
+    writer = counted.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
@@ -204,7 +212,45 @@ def replace_table(
     return rows
 
 
-def append_table(df: DataFrame, name: TableName | str, *, fmt: str = "parquet") -> int:
+def replace_where(
+    df: DataFrame,
+    name: TableName | str,
+    condition: str,
+    *,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    inspect: Callable[[TableName], None] | None = None,
+) -> int:
+    """Replace only the rows for which a SQL condition holds with `df`; return the number of rows written.
+
+    All other rows stay where they are and are not read. If the table is
+    partitioned by the condition's columns, reads skip the partitions that were
+    replaced. `inspect` works as in `replace_table`. Raises `ValueError`, changing
+    nothing, when the condition does not hold for a row of `df`. Every call adds a
+    part to the view; replacing the whole table makes it one again.
+    """
+    spark = df.sparkSession
+    target = as_table_name(name)
+    layout = scan_table(spark, target).schema
+    version, rows = write_version(df.to(layout), target, fmt, partition_by)
+    others = f"({condition}) IS NOT TRUE"
+    try:
+        if not scan_table(spark, version).where(others).isEmpty():
+            raise ValueError(f"rows to be written to {target} don't meet the condition {condition}")
+        if inspect is not None:
+            inspect(version)
+    except BaseException:
+        drop_table(spark, version)
+        raise
+    columns = ", ".join(map(quote_identifier, layout.names))
+    shown = published_query(spark, target)
+    if shown is None:
+        shown = select_columns(layout.names, _set_aside(spark, target))
+    publish_query(spark, target, f"SELECT {columns} FROM ({shown}) WHERE {others} UNION ALL {select_columns(layout.names, version)}")
+    return rows
+
+
+def append_table(df: DataFrame, name: TableName | str, *, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> int:
     """Append `df` to a table, creating it when absent; return the rows appended.
 
     The rows become a table of their own, which the published name then shows
@@ -216,14 +262,14 @@ def append_table(df: DataFrame, name: TableName | str, *, fmt: str = "parquet")
     target = as_table_name(name)
     shown = published_query(spark, target)
     if shown is None and not table_exists(spark, target):
-        return replace_table(df, target, fmt=fmt)
+        return replace_table(df, target, fmt=fmt, partition_by=partition_by)
     if shown is None:
         observation = Observation()
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         counted.write.format(fmt).mode("append").saveAsTable(target.qualified)
         return int(observation.get["rows"])
     layout = scan_table(spark, target).schema
-    part, rows = write_version(df.to(layout), target, fmt)
+    part, rows = write_version(df.to(layout), target, fmt, partition_by)
     publish_query(spark, target, f"{shown} UNION ALL {select_columns(layout.names, part)}")
     return rows
 

@@ -6,7 +6,7 @@ from terrace.plans import jobs
 from terrace.plans.expected_sql import EXPECTED_SQL_FILES, EXPECTED_SQL_WITHOUT_STAMP, read_sql
 from tests.conftest import assert_same_bag, data_dir, duckdb_rows
 
-TABLES = ("yellow_trips", "yellow_trips_resent", "green_trips", "trip_feed_text", "lineitem", "trip_deliveries")
+TABLES = ("yellow_trips", "yellow_trips_resent", "green_trips", "trip_feed_text", "lineitem", "trip_deliveries", "orders", "customer")
 FOLDERS = ("sf0.001", "odd")
 
 
@@ -26,7 +26,7 @@ def test_report_matches_expected_sql(spark, job, folder):
     source = data_dir(folder)
     result = getattr(jobs, job)(spark, source)
     assert result.columns[-1] == "_enriched_processed_at"
-    if job not in ("incremental_daily_revenue", "withdraw_trip_file"):
+    if job not in ("incremental_daily_revenue", "withdraw_trip_file", "rebuild_pickup_days"):
         assert result.select("_enriched_processed_at").distinct().count() == 1
     columns, expected = duckdb_rows(read_sql(EXPECTED_SQL_WITHOUT_STAMP[job]), source, TABLES)
     assert result.columns[:-1] == columns
