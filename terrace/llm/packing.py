@@ -34,7 +34,7 @@ END_TOKEN = 1
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 20_000
 #: Bytes of text that are encoded together, and bytes of parts that are remembered.
-SLICE, REMEMBERED = 2 << 20, 32 << 20
+SLICE, REMEMBERED = 1 << 20, 16 << 20
 #: Parts that are encoded as one text, which bounds the memory for their tokens.
 _TOGETHER = 50_000
 
