@@ -28,6 +28,7 @@ from terrace.operators.quality import ChecksFailed, not_null_report
 from terrace.operators.summarize import Measure, order_report
 from terrace.operators.underway import daily_peaks
 from terrace.plans import feed
+from terrace.plans.demand import forecast_week
 from terrace.plans.deliveries import delivery_overlap, merged_deliveries
 from terrace.plans.file_loads import FileLayers, load_files, withdraw_file
 from terrace.plans.file_reports import arrival_delays, delivery_drift, file_differences, report_history
@@ -458,6 +459,13 @@ def peak_trips_underway(spark: SparkSession, data_dir: str, namespace: str | Non
     return peaks.withColumnRenamed("peak", "peak_trips")
 
 
+def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow trips to be expected in each pickup zone and hour from January 25 to 31, learned from the days before."""
+    trips = scan_parquet(spark, landed(data_dir, YELLOW_FILE))
+    found = forecast_week(trips, "PULocationID", "tpep_pickup_datetime", datetime(2024, 1, 1), datetime(2024, 1, 25))
+    return found.withColumnRenamed("zone", "pickup_zone")
+
+
 def run_value_tests(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Tests of keys, codes and links on the trip tables and the order tables; failing rows are kept as tables."""
     spec = run_spec(YELLOW, "run_value_tests", namespace)
