@@ -37,5 +37,12 @@ def test_made_up_phrases(spark):
     assert [row.phrase for row in collocations(docs).collect()] == ["a b c"]
 
 
+def test_all_texts_of_a_large_batch_count(spark):
+    texts = ["One two. " * 600_000, "Three four. " * 500_000, "Five six. " * 600_000]
+    docs = spark.createDataFrame([(text, "x") for text in texts], "text string, lang string").coalesce(1)
+    found = {row.phrase: (row.a, row.l, row.r, row.n, row.score) for row in collocations(docs).collect()}
+    assert found == {phrase: (count, count, count, 3_400_000, 1_000_000) for phrase, count in (("one two", 600_000), ("three four", 500_000), ("five six", 600_000))}
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
