@@ -11,8 +11,8 @@ of them, and skipped where it has the same ones, so growing delivery folders
 and reruns of a stopped update neither lose nor double rows. A file whose
 content changed under the same path is refused with `DeliveryChanged`.
 
-The delivery's files are applied as a semi-join, which adaptive execution
-broadcasts only when its measured size allows. With curated laid out by day, only
+The delivery's files are few beside its rows, so their names are broadcast and no
+trip is shuffled to find out which file it is from. With curated laid out by day, only
 the partitions of the affected days are read.
 """
 
@@ -35,8 +35,11 @@ class DeliveryChanged(ValueError):
 
 
 def key_filter(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """A function keeping the rows of a DataFrame whose `column` is among `keys`, with its columns in their order."""
-    distinct = keys.select(column).distinct()
+    """A function keeping the rows of a DataFrame whose `column` is among `keys`, with its columns in their order.
+
+    The distinct keys are broadcast.
+    """
+    distinct = F.broadcast(keys.select(column).distinct())
     return lambda df: df.join(distinct, column, "left_semi").select(*df.columns)
 
 

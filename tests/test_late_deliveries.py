@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from terrace.functions.text import convert_text
 from terrace.operators.compare import same_bag
 from terrace.plans import jobs
-from terrace.plans.incremental import DeliveryChanged, append_delivery, incremental_update
+from terrace.plans.incremental import DeliveryChanged, append_delivery, incremental_update, key_filter
 from terrace.plans.deliveries import delivery_overlap
 from terrace.plans.layers import raw_frame, refresh_all
 from terrace.plans.spec import STAMPS
@@ -22,6 +22,20 @@ def update(spark, folder, spec):
     return incremental_update(spark, folder, spec, spec.names.raw.sibling("_late"))
 
 
+def test_rows_are_not_shuffled_to_find_their_file(spark, capsys):
+    # Tables beyond the threshold for broadcasting by themselves.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).selectExpr("id % 3 AS file", "id")
+        found = key_filter(rows.where("file > 0"), "file")(rows)
+        found.explain()
+        assert found.count() == 66
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_growing_and_changed_delivery_folders(spark, scratch):
     spec = jobs.run_spec(YELLOW, "late", namespace())
     trips = spark.read.parquet(f"{DATA}/yellow_trips.parquet")
