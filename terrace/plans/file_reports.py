@@ -50,7 +50,8 @@ def file_differences(landed: DataFrame, loaded: DataFrame, file: str, columns: S
     others are counted with a sign for their side, in one grouping.
     """
     files = _files_alike(landed, loaded, file, columns)
-    differing = files.where("not alike").select(F.col("file").alias(file))
+    # One row per file: broadcast, so that only rows of differing files are ever shuffled.
+    differing = F.broadcast(files.where("not alike").select(F.col("file").alias(file)))
     signed = [
         df.select(file, *map(_column, columns)).join(differing, file, "left_semi").withColumn("side", F.lit(sign))
         for df, sign in ((landed, 1), (loaded, -1))

@@ -437,7 +437,7 @@ def audit_loaded_files(spark: SparkSession, data_dir: str, raw_table: TableName)
     copies = scan_parquet(spark, landed(data_dir, DELIVERIES_FILE))
     latest = copies.groupBy("file_id").agg(F.max("delivered_at").alias("delivered_at"))
     trip_columns = [c for c in copies.columns if c not in ("file_id", "delivered_at")]
-    current = copies.join(latest, ["file_id", "delivered_at"], "left_semi")
+    current = copies.join(F.broadcast(latest), ["file_id", "delivered_at"], "left_semi")
     found = file_differences(current, scan_table(spark, raw_table), "file_id", trip_columns)
     matches = (F.col("missing_rows") == 0) & (F.col("surplus_rows") == 0)
     return found.withColumnRenamed("loaded_rows", "raw_rows").withColumn("matches", matches)

@@ -164,6 +164,17 @@ def test_audit_matches_expected_sql(spark, folder):
     assert_same_bag(found.collect(), expected)
 
 
+def test_rows_are_not_shuffled_to_find_differing_files(spark, capsys):
+    # Tables beyond the threshold for broadcasting by themselves.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        file_differences(*(spark.range(9).selectExpr("id % 3 AS f", "id AS x") for _ in range(2)), "f", ["x"]).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in join for join in joins)
+
+
 def test_differences_pair_off_equal_rows(spark):
     nan = float("nan")
     landed = [(1, nan, None), (1, nan, None), (1, -0.0, "a"), (2, 1.0, "a "), (3, None, "x")]
