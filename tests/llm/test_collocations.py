@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from terrace.llm import queries
-from terrace.llm.collocations import collocations, top_collocations
+from terrace.llm.collocations import collocations, top_collocations, windows, without_rare
 from tests.conftest import assert_same_bag, data_dir
 
 EXPECTED = (Path(queries.__file__).parent / "collocations.sql").read_text(encoding="utf-8")
@@ -44,5 +44,15 @@ def test_all_texts_of_a_large_batch_count(spark):
     assert found == {phrase: (count, count, count, 3_400_000, 1_000_000) for phrase, count in (("one two", 600_000), ("three four", 500_000), ("five six", 600_000))}
 
 
+def test_rare_windows_are_added_up_by_their_first_words(spark):
+    texts = [f"common {number}a {number}b" for number in range(2_000)] + ["often seen here"] * 10 + [f"often seen {number}c" for number in range(100)]
+    docs = spark.createDataFrame([(text, "x") for text in texts], "text string, lang string")
+    kept = {(row.word0, row.word1, row.word2): row["count"] for row in without_rare(windows(docs)).collect()}
+    assert kept["common", "", ""] == 2_000
+    assert kept["often", "seen", "here"] == 10
+    assert kept["often", "seen", ""] == 100
+    assert all(second == "" for first, second, _ in kept if first not in ("often", "seen"))
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
