@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
-from terrace.plans.deliveries import delivery_overlap, merged_deliveries
+from terrace.plans.deliveries import comparable_rows, delivery_overlap, merged_deliveries
 from terrace.plans.trips import YELLOW
 from tests.test_edge_trips import SOURCE_SCHEMA
 
@@ -35,3 +35,12 @@ def test_hot_repeated_row_counts_min_of_copies(spark):
 
     merged = merged_deliveries(first, later, YELLOW)
     assert merged.count() == len(first_rows) + sum(v[2] for v in expected.values())
+
+
+def test_rows_that_a_later_delivery_lacks_are_not_compared(spark):
+    first = spark.range(5_000).selectExpr("id", "IF(id = 7, -0.0D, CAST(id AS DOUBLE)) AS fare", "IF(id = 8, NULL, 'x') AS note")
+    later = spark.createDataFrame([(7, 0.0, "x"), (8, 8.0, None), (9, 9.5, "x"), (9_000, 1.0, "x")], "id long, fare double, note string")
+    held, compared = comparable_rows(first, later)
+    assert held.count() < 50
+    assert {row.id for row in compared.intersectAll(held).collect()} == {7, 8}
+    assert {row.id for row in compared.exceptAll(held).collect()} == {9, 9_000}
