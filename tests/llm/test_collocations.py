@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from terrace.llm import queries
-from terrace.llm.collocations import collocations, top_collocations, windows, without_rare
+from terrace.llm.collocations import SLICE, _parts, collocations, top_collocations, windows, without_rare
 from tests.conftest import assert_same_bag, data_dir
 
 EXPECTED = (Path(queries.__file__).parent / "collocations.sql").read_text(encoding="utf-8")
@@ -54,5 +55,13 @@ def test_rare_windows_are_added_up_by_their_first_words(spark):
     assert all(second == "" for first, second, _ in kept if first not in ("often", "seen"))
 
 
+def test_small_batches_are_counted_together():
+    batch = lambda *texts: pa.record_batch({"lang": ["x"] * len(texts), "text": pa.array(texts, pa.string())})
+    small = [batch(f"text {number}", None) for number in range(50)]
+    assert [part.num_rows for part in _parts(iter(small))] == [100]
+    parts = list(_parts(iter([small[0], batch("a" * (SLICE - 5)), batch("b", "c")])))
+    assert [part.num_rows for part in parts] == [2, 3]
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
